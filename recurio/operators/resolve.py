@@ -66,5 +66,4 @@ def resolve_schedules(df: DataFrame, cal: BusinessCalendar, text: str = "recurre
     out = joined.withColumn("derived_date", derived).withColumn(
         "derived_date_text", dx.ddmmyyyy(F.col("derived_date")))
     parts = ["day_num", "target_dow"] if with_parts else []
-    cols = [c for c in keep if c != text] + ([text] if text in keep else [])
-    return out.select(*cols, "pattern_type", "effective_date", "derived_date", "derived_date_text", *parts)
+    return out.select(*keep, "pattern_type", "effective_date", "derived_date", "derived_date_text", *parts)

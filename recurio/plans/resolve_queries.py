@@ -19,7 +19,7 @@ from recurio.functions import dates as dx
 from recurio.operators.resolve import resolve_schedules
 from recurio.plans.calendar_queries import CALENDAR_CTE, load_calendar
 from recurio.plans.rule_queries import _clamp_sql
-from recurio.plans.sqlparts import PARSED_RULES_CTE
+from recurio.plans.sqlparts import parsed_cte
 from recurio.sources import sinks, tables
 
 RESOLVED_SCHEMA = T.StructType([
@@ -59,9 +59,13 @@ def _next_monthly(n: str) -> str:
     return f"(CASE WHEN {same} >= p.effective_date THEN {same} ELSE {_clamp_sql(_NEXT_MONTH, n)} END)"
 
 
-# Every rule with its due date, stated with range joins and day series.
-RESOLVED_CTE = f"""{PARSED_RULES_CTE}, {CALENDAR_CTE},
-resolved AS (
+def resolved_body(source: str = "schedule_rules", prefix: str = "") -> str:
+    """CTEs ending in ``{prefix}resolved``: every rule of ``source`` with its due date.
+
+    Stated with range joins and day series; needs the ``cal`` CTE before it.
+    """
+    return f"""{parsed_cte(source, prefix)},
+{prefix}resolved AS (
   SELECT p.rule_id, p.account_code, p.recurrence_text, p.pattern_type, p.effective_date,
          p.day_num, p.target_dow,
     CASE p.pattern_type
@@ -77,9 +81,13 @@ resolved AS (
       WHEN 'monthly_fixed' THEN {_next_monthly('p.day_num')}
       WHEN 'monthly_first' THEN {_next_monthly('1')}
     END AS derived_date
-  FROM parsed p
+  FROM {prefix}parsed p
 )"""
 
+
+# Every schedule rule with its due date.
+RESOLVED_CTE = f"{CALENDAR_CTE}, {resolved_body()}"
+
 RESOLVE_RECURRENCE_DATES_SQL = f"""WITH {RESOLVED_CTE}
 SELECT rule_id, pattern_type, effective_date, derived_date, strftime(derived_date, '%d-%m-%Y') AS derived_date_text
 FROM resolved"""

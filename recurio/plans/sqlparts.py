@@ -27,22 +27,28 @@ def valid_date(y: str, m: str, d: str) -> str:
             f"THEN try_cast(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END)")
 
 
-# One row per schedule rule with every text field parsed, the DuckDB way.
-PARSED_RULES_CTE = f"""
-parsed_base AS (
-  SELECT r.*, lower(r.recurrence_text) AS lt FROM schedule_rules r
-), parsed_parts AS (
+def parsed_cte(source: str = "schedule_rules", prefix: str = "") -> str:
+    """CTEs ending in ``{prefix}parsed``: one row per rule of ``source`` with its text fields."""
+    eff = "regexp_extract(lt, 'effective (\\d{2})-([a-z]{3})-(\\d{2})', %d)"
+    return f"""
+{prefix}parsed_base AS (
+  SELECT r.*, lower(r.recurrence_text) AS lt FROM {source} r
+), {prefix}parsed_parts AS (
   SELECT *,
     {text_type_case('lt')} AS pattern_type,
     try_cast(nullif(regexp_extract(lt, 'day (\\d+) of every', 1), '') AS INTEGER) AS day_num,
-    try_cast(nullif(regexp_extract(lt, 'effective (\\d{{2}})-([a-z]{{3}})-(\\d{{2}})', 1), '') AS INTEGER) AS eff_day,
-    {case_position("nullif(regexp_extract(lt, 'effective (\\d{2})-([a-z]{3})-(\\d{2})', 2), '')", vocab.MONTH_ABBREVIATIONS)} AS eff_month_num,
-    try_cast(nullif(regexp_extract(lt, 'effective (\\d{{2}})-([a-z]{{3}})-(\\d{{2}})', 3), '') AS INTEGER) + 2000 AS eff_year,
+    try_cast(nullif({eff % 1}, '') AS INTEGER) AS eff_day,
+    {case_position(f"nullif({eff % 2}, '')", vocab.MONTH_ABBREVIATIONS)} AS eff_month_num,
+    try_cast(nullif({eff % 3}, '') AS INTEGER) + 2000 AS eff_year,
     regexp_extract(lt, 'on (\\w+)', 1) AS weekday_text
-  FROM parsed_base
-), parsed AS (
+  FROM {prefix}parsed_base
+), {prefix}parsed AS (
   SELECT *,
     {valid_date('eff_year', 'eff_month_num', 'eff_day')} AS effective_date,
     {case_position('weekday_text', vocab.WEEKDAY_NAMES)} AS target_dow
-  FROM parsed_parts
+  FROM {prefix}parsed_parts
 )"""
+
+
+# One row per schedule rule with every text field parsed, the DuckDB way.
+PARSED_RULES_CTE = parsed_cte()

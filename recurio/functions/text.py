@@ -93,13 +93,17 @@ def end_condition(lt: Column) -> Column:
     return F.coalesce(extract_or_null(lt, vocab.UNTIL_RE), extract_or_null(lt, vocab.OCCURRENCES_RE))
 
 
+def short_date(s: Column) -> Column:
+    """A 'dd-mmm-yy' string as a DATE in 2000-2099; NULL if NULL, malformed or impossible."""
+    parts = F.split(s, "-")
+    return make_valid_date(to_int(F.try_element_at(parts, F.lit(3))) + F.lit(2000),
+                           lookup_position(F.try_element_at(parts, F.lit(2)), vocab.MONTH_ABBREVIATIONS),
+                           to_int(F.try_element_at(parts, F.lit(1))))
+
+
 def until_date(lt: Column) -> Column:
     """The 'until dd-mmm-yy' date as a DATE; NULL if absent or impossible."""
-    s = extract_or_null(lt, vocab.UNTIL_RE)
-    parts = F.split(s, "-")
-    return make_valid_date(to_int(parts.getItem(2)) + F.lit(2000),
-                           lookup_position(parts.getItem(1), vocab.MONTH_ABBREVIATIONS),
-                           to_int(parts.getItem(0)))
+    return short_date(extract_or_null(lt, vocab.UNTIL_RE))
 
 
 def occurrence_count(lt: Column) -> Column:

@@ -61,9 +61,9 @@ def parse_text(df: DataFrame, *fields: str, text: str = "recurrence_text") -> Da
                       "_long_year": tx.to_int(F.col("_long3"))})
     if "until_date" in want:
         u = F.col("_until")
-        parts.update({"_until_day": tx.to_int(u.getItem(0)),
-                      "_until_month": tx.lookup_position(u.getItem(1), vocab.MONTH_ABBREVIATIONS),
-                      "_until_year": tx.to_int(u.getItem(2)) + F.lit(2000)})
+        parts.update({"_until_day": tx.to_int(F.try_element_at(u, F.lit(1))),
+                      "_until_month": tx.lookup_position(F.try_element_at(u, F.lit(2)), vocab.MONTH_ABBREVIATIONS),
+                      "_until_year": tx.to_int(F.try_element_at(u, F.lit(3))) + F.lit(2000)})
     if "target_dow" in want:
         parts["target_dow"] = tx.weekday_number(F.col("weekday_text"))
     helpers += [c for c in parts if c.startswith("_")]

@@ -43,7 +43,7 @@ FROM cal GROUP BY 1, 2"""
 
 def clean_trade_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned calendar (distinct dates, each with the next business day) and return it."""
-    out = out_dir or sinks.work_dir(spark, "clean_trade_calendar")
+    out = out_dir or sinks.job_dir(spark, "clean_trade_calendar", data_dir)
     cleaned = cl.clean_calendar(load_calendar(spark, data_dir))
     return sinks.write_and_read(spark, cleaned.coalesce(1), out)
 

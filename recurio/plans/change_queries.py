@@ -51,7 +51,7 @@ def merge_rule_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     The merge is a pure function of the rules and the feed, and the write
     replaces the table whole, so a rerun after a stop leaves the same table.
     """
-    out = out_dir or sinks.work_dir(spark, "current_rules")
+    out = out_dir or sinks.job_dir(spark, "current_rules", data_dir)
     sinks.overwrite_parquet(merged_rules(spark, data_dir), out)
     return spark.read.schema(RULES_SCHEMA).parquet(out)
 
@@ -99,7 +99,7 @@ def upsert_due_dates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     deciding = ch.latest_changes(tables.rule_changes(spark, data_dir))
     replacement = _resolve_due(deciding.where(F.col("op") != "delete"), cal)
     result = ch.upsert_keyed(current_due, deciding, replacement)
-    out = out_dir or sinks.work_dir(spark, "due_dates")
+    out = out_dir or sinks.job_dir(spark, "due_dates", data_dir)
     sinks.overwrite_parquet(result, out)
     return spark.read.schema(DUE_SCHEMA).parquet(out)
 

@@ -42,7 +42,7 @@ def run_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Both tables are whole-table overwrites of a deterministic result, so a
     rerun or a restart after a stop gives the same tables with no duplicates.
     """
-    out = out_dir or sinks.work_dir(spark, "rule_intake")
+    out = out_dir or sinks.job_dir(spark, "rule_intake", data_dir)
     clean_path, quarantine_path = os.path.join(out, "clean"), os.path.join(out, "quarantine")
     validated = validated_intake(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -114,7 +114,7 @@ def upsert_intake_into_rules(spark: SparkSession, data_dir: str, out_dir: str |
     merged = (base.unionByName(lines).groupBy("rule_id").agg(best)
               .select("rule_id", *[F.col(f"w.{c}").alias(c)
                                    for c in ("account_code", "frequency", "recurrence_text", "start_date")]))
-    out = out_dir or sinks.work_dir(spark, "rules_with_intake")
+    out = out_dir or sinks.job_dir(spark, "rules_with_intake", data_dir)
     sinks.overwrite_parquet(merged, out)
     return spark.read.schema(RULES_SCHEMA).parquet(out)
 

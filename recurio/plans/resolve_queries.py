@@ -46,7 +46,7 @@ def resolve_recurrence_dates(spark: SparkSession, data_dir: str, out_dir: str |
     every input row (unresolved ones with NULL dates), writes the resolved
     table keyed by ``rule_id`` and returns the table as written.
     """
-    out = out_dir or sinks.work_dir(spark, "resolved_recurrence_dates")
+    out = out_dir or sinks.job_dir(spark, "resolved_recurrence_dates", data_dir)
     sinks.overwrite_parquet(resolved_rules(spark, data_dir), out)
     return spark.read.schema(RESOLVED_SCHEMA).parquet(out)
 
@@ -207,7 +207,7 @@ def export_due_dates_by_month(spark: SparkSession, data_dir: str, out_dir: str |
     per folder small.  Rules without a due date land in the default (NULL)
     partition.
     """
-    out = out_dir or sinks.work_dir(spark, "due_dates_by_month")
+    out = out_dir or sinks.job_dir(spark, "due_dates_by_month", data_dir)
     rows = (resolved_rules(spark, data_dir)
             .withColumn("due_month", F.date_format("derived_date", "yyyy-MM"))
             .hint("rebalance", "due_month"))

@@ -12,6 +12,7 @@ a second copy.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -19,27 +20,49 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder: the configured ``spark.checkpoint.dir``.
+
+    When the session names none (a laptop or a unit test), a fresh local
+    folder is created and registered as the checkpoint folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
+    local = tempfile.mkdtemp(prefix="recurio-checkpoint-")
+    spark.sparkContext.setCheckpointDir(local)
+    return local
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, registering one if none is set."""
+    """The session's reliable checkpoint folder for ``DataFrame.checkpoint``, set up if needed."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="recurio-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs under the checkpoint folder: ``<checkpoint>/recurio/<parts>``."""
+    """A folder for job outputs: ``<recurio.output.dir or spark.checkpoint.dir/recurio>/<parts>``."""
     base = spark.conf.get("recurio.output.dir", None)
     if not base:
-        base = os.path.join(checkpoint_dir(spark), "recurio")
+        base = os.path.join(shared_dir(spark), "recurio")
     return os.path.join(base, *parts)
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The default output folder of ``job`` run over the tables in ``data_dir``.
+
+    Stable across reruns (a streaming job resumes from its checkpoint there)
+    and distinct per input folder.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return work_dir(spark, job, tag)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name``."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")

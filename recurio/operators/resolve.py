@@ -67,3 +67,8 @@ def resolve_schedules(df: DataFrame, cal: BusinessCalendar, text: str = "recurre
         "derived_date_text", dx.ddmmyyyy(F.col("derived_date")))
     parts = ["day_num", "target_dow"] if with_parts else []
     return out.select(*keep, "pattern_type", "effective_date", "derived_date", "derived_date_text", *parts)
+
+
+def format_derived_date(df: DataFrame, date: str = "derived_date", out: str = "derived_date_text") -> DataFrame:
+    """Render ``date`` as dd-MM-yyyy text; NULL stays NULL."""
+    return df.withColumn(out, dx.ddmmyyyy(F.col(date)))

@@ -262,3 +262,14 @@ SELECT rule_id,
        count(*) OVER (PARTITION BY account_code, frequency, recurrence_text, start_date) AS group_size
 FROM schedule_rules
 QUALIFY count(*) OVER (PARTITION BY account_code, frequency, recurrence_text, start_date) >= 2"""
+
+
+def approx_distinct_texts_per_account(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per account, an approximate count of distinct rule texts (exact comparison, NULL ignored).
+
+    HyperLogLog++ sketches merge map-side, so the hot account costs one small
+    sketch per task; ``rsd`` = 1% keeps estimates well inside 5% of the truth.
+    """
+    rules = _rules(spark, data_dir, "account_code", "recurrence_text")
+    return rules.groupBy("account_code").agg(
+        F.approx_count_distinct("recurrence_text", rsd).cast("double").alias("approx_distinct_texts"))

@@ -76,8 +76,13 @@ def effective_year(lt: Column) -> Column:
 
 
 def effective_date(lt: Column) -> Column:
-    """Short-form 'effective dd-mmm-yy' as a DATE in 2000-2099; NULL if absent or impossible."""
-    return make_valid_date(effective_year(lt), effective_month_num(lt), effective_day(lt))
+    """Short-form 'effective dd-mmm-yy' as a DATE in 2000-2099; NULL if absent or impossible.
+
+    Spark's datetime parser is strict (31-feb fails), reads English month
+    tokens in any case and maps a two-digit year to 2000-2099; ``try_to_date``
+    turns a failed parse into NULL.
+    """
+    return F.try_to_date(extract_or_null(lt, vocab.EFFECTIVE_DATE_RE), "dd-MMM-yy")
 
 
 def long_effective_date(lt: Column) -> Column:

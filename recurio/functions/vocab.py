@@ -34,6 +34,7 @@ UNKNOWN_PATTERN = "unknown"
 # Regexes for the parts of a rule text, applied to the lower-cased text.
 DAY_OF_MONTH_RE = r"day (\d+) of every"
 EFFECTIVE_RE = r"effective (\d{2})-([a-z]{3})-(\d{2})"
+EFFECTIVE_DATE_RE = r"effective (\d{2}-[a-z]{3}-\d{2})"
 LONG_EFFECTIVE_RE = r"effective (\d{1,2}) ([a-z]+) (\d{4})"
 UNTIL_RE = r"until (\d{2}-[a-z]{3}-\d{2})"
 OCCURRENCES_RE = r"for (\d+) occurrences"

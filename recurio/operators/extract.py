@@ -24,13 +24,16 @@ def parse_text(df: DataFrame, *fields: str, text: str = "recurrence_text") -> Da
     The work is staged over a few projections - lower-case once, run each
     regex once, then convert - so that every value is computed once per row
     and the generated code stays small however many fields are asked for.
+    Fields that later filters test (``pattern_type``, ``effective_date``,
+    ``day_num``, ``target_dow``) are shallow expressions over the lower-cased
+    text, so a filter pushed down to the scan costs one regex per field.
     """
     want = set(fields)
     unknown = want - set(ALL_FIELDS)
     if unknown:
         raise ValueError(f"unknown text fields: {sorted(unknown)}")
     lt = F.col("_lt")
-    eff = want & {"effective_date", "eff_day", "eff_month_num", "eff_year"}
+    eff = want & {"eff_day", "eff_month_num", "eff_year"}
     longf = "long_effective_date" in want
     wday = want & {"weekday_text", "target_dow"}
     helpers = ["_lt"]
@@ -45,6 +48,7 @@ def parse_text(df: DataFrame, *fields: str, text: str = "recurrence_text") -> Da
     if wday:
         raw["weekday_text"] = tx.weekday_text(lt)
     direct = {"pattern_type": tx.pattern_type_by_text, "day_num": tx.day_of_month,
+              "effective_date": tx.effective_date,
               "end_condition": tx.end_condition, "occurrence_count": tx.occurrence_count,
               "week_interval": tx.week_interval}
     raw.update({name: fn(lt) for name, fn in direct.items() if name in want})
@@ -69,8 +73,6 @@ def parse_text(df: DataFrame, *fields: str, text: str = "recurrence_text") -> Da
     helpers += [c for c in parts if c.startswith("_")]
 
     dates: dict[str, Column] = {}
-    if "effective_date" in want:
-        dates["effective_date"] = make_valid_date(F.col("eff_year"), F.col("eff_month_num"), F.col("eff_day"))
     if longf:
         dates["long_effective_date"] = make_valid_date(F.col("_long_year"), F.col("_long_month"),
                                                        F.col("_long_day"))

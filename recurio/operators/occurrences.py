@@ -52,8 +52,7 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
     h = horizon_days
     ptype, e = F.col("pattern_type"), F.col("effective_date")
     end = F.date_add(e, h)
-    rules = df.where(e.isNotNull() & (ptype != "unknown"))
-    rules = cal.join_day(rules, e, "_s_", columns=("business_days_before",))
+    rules = cal.join_day(df, e, "_s_", columns=("business_days_before",))
     rules = cal.join_day(rules, F.date_add(e, h + 1), "_t_", columns=("business_days_before",))
     first_ord = cal.business_days_before(e, F.col("_s_business_days_before")) + F.lit(1)
     last_ord = cal.business_days_before(F.date_add(e, h + 1), F.col("_t_business_days_before"))
@@ -98,15 +97,14 @@ def next_occurrences(df: DataFrame, cal: BusinessCalendar, n: int = 12,
     and ``occurrence_date``; a series ends early when the calendar runs out.
     """
     ptype, o1 = F.col("pattern_type"), F.col("derived_date")
-    rules = df.where(o1.isNotNull())
-    rules = cal.join_day(rules, o1, "_s_", columns=("business_days_before",))
+    rules = cal.join_day(df, o1, "_s_", columns=("business_days_before",))
     months = cal.small(cal.month_index().select(F.col("month_start").alias("_ms"),
                                                 F.col("month_ord").alias("_month_ord")))
     rules = rules.join(months, dx.month_start(o1) == F.col("_ms"), "left").drop("_ms")
     exploded = rules.select(
         *keep, "pattern_type", "derived_date", "day_num", "_month_ord",
         (cal.business_days_before(o1, F.col("_s_business_days_before")) + F.lit(1)).alias("_ord"),
-        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"))
+        F.explode(F.when(o1.isNotNull(), F.sequence(F.lit(0), F.lit(n - 1)))).alias("_k"))
     k = F.col("_k")
     exploded = _lookup_months(exploded, cal,
                               F.when(ptype.isin("first_business", "last_business"), F.col("_month_ord") + k),

@@ -230,7 +230,8 @@ def approx_lead_days_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     r = resolved_rules(spark, data_dir)
     lead = F.datediff("derived_date", "effective_date")
     q = F.percentile_approx(lead, [0.5, 0.9], accuracy)
-    return (r.where(F.col("effective_date").isNotNull() & F.col("derived_date").isNotNull())
+    # A due date always comes from an effective date, so one test covers both.
+    return (r.where(F.col("derived_date").isNotNull())
             .groupBy("pattern_type")
             .agg(F.count(F.lit(1)).alias("rules"), q.alias("q"))
             .select("pattern_type", "rules", F.col("q")[0].cast("int").alias("p50_lead_days"),

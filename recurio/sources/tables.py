@@ -69,9 +69,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry per-row work (regexes, series) worth spreading over every core.
+ROW_TABLES = ("schedule_rules", "rule_changes", "rule_intake", "effective_dates")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read ``{data_dir}/{name}.parquet`` with its declared schema.
+
+    A row table whose files split into fewer scan partitions than the
+    cluster has cores (a small file, or one written as a single row group) is
+    spread round-robin over ``recurio.min.partitions`` partitions (default:
+    the default parallelism), so per-row parsing uses every core.  Large
+    inputs already split into more partitions and are left as they are.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in ROW_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than ``recurio.min.partitions``."""
+    spark = df.sparkSession
+    wanted = int(spark.conf.get("recurio.min.partitions", str(spark.sparkContext.defaultParallelism)))
+    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
 
 
 def schedule_rules(spark: SparkSession, data_dir: str) -> DataFrame:

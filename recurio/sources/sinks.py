@@ -46,8 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs: ``<recurio.output.dir or spark.checkpoint.dir/recurio>/<parts>``."""
-    base = spark.conf.get("recurio.output.dir", None)
+    """A folder for job outputs: ``<spark.recurio.output.dir or spark.checkpoint.dir/recurio>/<parts>``."""
+    base = spark.conf.get("spark.recurio.output.dir", None)
     if not base:
         base = os.path.join(shared_dir(spark), "recurio")
     return os.path.join(base, *parts)

@@ -78,7 +78,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A row table whose files split into fewer scan partitions than the
     cluster has cores (a small file, or one written as a single row group) is
-    spread round-robin over ``recurio.min.partitions`` partitions (default:
+    spread round-robin over ``spark.recurio.min.partitions`` partitions (default:
     the default parallelism), so per-row parsing uses every core.  Large
     inputs already split into more partitions and are left as they are.
     """
@@ -89,9 +89,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than ``recurio.min.partitions``."""
+    """Repartition ``df`` round-robin when it has fewer partitions than ``spark.recurio.min.partitions``."""
     spark = df.sparkSession
-    wanted = int(spark.conf.get("recurio.min.partitions", str(spark.sparkContext.defaultParallelism)))
+    wanted = int(spark.conf.get("spark.recurio.min.partitions", str(spark.sparkContext.defaultParallelism)))
     if wanted > 1 and df.rdd.getNumPartitions() < wanted:
         return df.repartition(wanted)
     return df

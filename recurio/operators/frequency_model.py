@@ -39,18 +39,17 @@ def unlabelled_rows(df: DataFrame, label: str = "frequency") -> DataFrame:
     return df.where(F.col(label).isNull() | ~F.col(label).isin(*vocab.FREQUENCY_LABELS))
 
 
-def frequency_pipeline(text: str = "recurrence_text", label: str = "frequency",
-                       num_features: int = 1 << 16) -> Pipeline:
+def feature_pipeline(text: str = "recurrence_text", num_features: int = 1 << 16) -> Pipeline:
+    """Text features and the classifier; expects the label already indexed in ``_label``."""
     prep = SQLTransformer(statement=(
         "SELECT *, " + _normalise_sql(text) + " AS _norm FROM __THIS__"))
     tokens = RegexTokenizer(inputCol="_norm", outputCol="_words", pattern="[^a-z0-9]+", minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
     joined = SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__")
     tf = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=num_features)
-    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                             family="multinomial", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[prep, tokens, bigrams, joined, tf, indexer, lr])
+    return Pipeline(stages=[prep, tokens, bigrams, joined, tf, lr])
 
 
 def _normalise_sql(text: str) -> str:
@@ -61,21 +60,23 @@ def _normalise_sql(text: str) -> str:
     return t
 
 
+PREDICTED = "predicted_frequency"
+_HELPERS = ("_norm", "_words", "_bigrams", "_terms", "_features", "rawPrediction", "probability",
+            "_prediction")
+
+
 @dataclass
 class FrequencyModel:
+    """A fitted text-to-label pipeline (its last stage turns class numbers back into labels)."""
+
     model: PipelineModel
     holdout_accuracy: float
     train_rows: int
     holdout_rows: int
 
-    def predict(self, df: DataFrame, out: str = "predicted_frequency") -> DataFrame:
-        """Add ``out``, one of the seven labels, to every row of ``df``."""
-        labels = self.model.stages[-2].labels
-        scored = self.model.transform(df)
-        to_label = IndexToString(inputCol="_prediction", outputCol=out, labels=labels)
-        return to_label.transform(scored).drop(
-            "_norm", "_words", "_bigrams", "_terms", "_features", "rawPrediction", "probability",
-            "_prediction")
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``predicted_frequency``, one of the seven labels, to every row of ``df``."""
+        return self.model.transform(df).drop(*_HELPERS)
 
 
 def fit_frequency_model(rules: DataFrame, holdout: F.Column, text: str = "recurrence_text",
@@ -87,11 +88,13 @@ def fit_frequency_model(rules: DataFrame, holdout: F.Column, text: str = "recurr
     if train.rdd.getNumPartitions() < parallelism:
         train = train.repartition(parallelism)
     test = labelled.where(F.col("_holdout"))
-    model = frequency_pipeline(text, label).fit(train)
-    fm = FrequencyModel(model, 0.0, 0, 0)
-    scored = fm.predict(test, "_predicted")
+    indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
+    fitted = feature_pipeline(text).fit(indexer.transform(train))
+    to_label = IndexToString(inputCol="_prediction", outputCol=PREDICTED, labels=indexer.labels)
+    fm = FrequencyModel(PipelineModel(stages=[*fitted.stages, to_label]), 0.0, 0, 0)
+    scored = fm.predict(test)
     stats = scored.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum((F.col("_predicted") == F.col(label)).cast("long")).alias("hits")).first()
+                       F.sum((F.col(PREDICTED) == F.col(label)).cast("long")).alias("hits")).first()
     fm.holdout_rows = int(stats["n"])
     fm.holdout_accuracy = float(stats["hits"] or 0) / fm.holdout_rows if fm.holdout_rows else 0.0
     fm.train_rows = int(train.count())

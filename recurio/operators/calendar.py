@@ -107,7 +107,9 @@ class BusinessCalendar:
 
         Columns: ``day``, ``next_business_date`` (earliest business day >= day,
         NULL after the last one), ``business_days_before`` (business days < day),
-        ``month_first_business_date`` and ``month_last_business_date`` of the day's month.
+        ``month_first_business_date`` and ``month_last_business_date`` of the day's month,
+        and ``next_month_ord``, the ordinal (among months with business days) of
+        the month holding ``next_business_date``.
         """
         if self._day_lookup is None:
             ords = self.ordinals()
@@ -127,10 +129,15 @@ class BusinessCalendar:
                 "month_start",
                 F.col("first_business_date").alias("month_first_business_date"),
                 F.col("last_business_date").alias("month_last_business_date")))
+            month_ords = self.small(self.month_index().select(F.col("month_start").alias("_next_month"),
+                                                              F.col("month_ord").alias("next_month_ord")))
             days = covered.unionByName(tail) if self.count else covered
             self._day_lookup = (days.withColumn("month_start", month_start(F.col("day")))
                                 .join(months, "month_start", "left")
-                                .drop("month_start"))
+                                .drop("month_start")
+                                .join(month_ords,
+                                      month_start(F.col("next_business_date")) == F.col("_next_month"), "left")
+                                .drop("_next_month"))
         return self._day_lookup
 
     # -- column helpers after a join to day_lookup --------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurio.functions import dates as dx
@@ -26,10 +26,11 @@ def _month_n(ptype: Column, day_num: Column) -> Column:
 
 
 def _lookup_months(df: DataFrame, cal: BusinessCalendar, key: Column, on: str) -> DataFrame:
-    """Left-join the month index on ``key`` = its ``on`` column, adding ``_m_first`` and ``_m_last``."""
+    """Left-join the month index on ``key`` = its ``on`` column, adding ``_m_first``, ``_m_last``, ``_m_ord``."""
     months = cal.small(cal.month_index().select(F.col(on).alias("_m_key"),
                                                 F.col("first_business_date").alias("_m_first"),
-                                                F.col("last_business_date").alias("_m_last")))
+                                                F.col("last_business_date").alias("_m_last"),
+                                                F.col("month_ord").alias("_m_ord")))
     return df.join(months, key == F.col("_m_key"), "left").drop("_m_key")
 
 
@@ -42,18 +43,24 @@ def _lookup_ordinal(df: DataFrame, cal: BusinessCalendar, key: Column) -> DataFr
 
 def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int = 365,
                        keep: Sequence[str] = ("rule_id",)) -> DataFrame:
-    """Every occurrence date o with E <= o <= E + horizon_days of each rule.
+    """Every occurrence date o with E <= o <= E + horizon_days of each rule, numbered 1, 2, ...
 
     Input columns: ``pattern_type``, ``effective_date`` (E), ``day_num``,
     ``target_dow`` and the ``keep`` columns.  Rules with NULL E, unknown
     pattern or a missing parameter have no rows.  Output: ``keep`` columns,
-    ``occurrence_date`` and ``offset`` (the candidate index, ascending with the date).
+    ``occurrence_date`` and ``seq``, the occurrence's number within its rule
+    in date order.  ``seq`` follows from the candidate's offset: days,
+    fortnights and business-day ordinals are consecutive; monthly series may
+    skip the first month (day N already passed); business-month series count
+    months by their ordinal among months with business days.
     """
     h = horizon_days
     ptype, e = F.col("pattern_type"), F.col("effective_date")
     end = F.date_add(e, h)
-    rules = cal.join_day(df, e, "_s_", columns=("business_days_before",))
+    rules = cal.join_day(df, e, "_s_", columns=("business_days_before", "month_first_business_date",
+                                                "month_last_business_date"))
     rules = cal.join_day(rules, F.date_add(e, h + 1), "_t_", columns=("business_days_before",))
+    rules = cal.join_day(rules, dx.month_start(e), "_u_", columns=("next_month_ord",))
     first_ord = cal.business_days_before(e, F.col("_s_business_days_before")) + F.lit(1)
     last_ord = cal.business_days_before(F.date_add(e, h + 1), F.col("_t_business_days_before"))
     fortnight = dx.on_or_after(e, F.col("target_dow"))
@@ -64,12 +71,23 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
                    F.greatest(F.floor(F.datediff(end, fortnight) / 14).cast("int") + F.lit(1), F.lit(0)))
              .when(ptype.isin(*_MONTH_TYPES), months)
              .otherwise(F.lit(0)))
-    exploded = (rules.withColumn("_first_ord", first_ord).withColumn("_fortnight", fortnight)
-                .withColumn("_count", F.coalesce(count, F.lit(0)))
+    n = _month_n(ptype, F.col("day_num"))
+    own_bound = F.when(ptype == "first_business", F.col("_s_month_first_business_date")) \
+        .otherwise(F.col("_s_month_last_business_date"))
+    # Months skipped at the start: day N (or the month's bound) already before E.
+    first_month_passed = (F.when(ptype.isin("monthly_fixed", "monthly_first"), dx.clamp_day(e, n) < e)
+                          .otherwise(F.coalesce(own_bound < e, F.lit(False))))
+    first_month_ord = (F.when(dx.month_start(e) < dx.month_start(cal.lo_lit), F.lit(1))
+                       .otherwise(F.col("_u_next_month_ord")))
+    exploded = (rules.withColumns({"_first_ord": first_ord, "_fortnight": fortnight,
+                                   "_count": F.coalesce(count, F.lit(0)),
+                                   "_skip": first_month_passed.cast("int"),
+                                   "_first_month_ord": first_month_ord})
                 .select(*keep, "pattern_type", "effective_date", "day_num", "_first_ord", "_fortnight",
+                        "_skip", "_first_month_ord",
                         F.explode(F.when(F.col("_count") > 0, F.sequence(F.lit(0), F.col("_count") - 1)))
-                        .alias("offset")))
-    k = F.col("offset")
+                        .alias("_k")))
+    k = F.col("_k")
     month_k = F.add_months(dx.month_start(e), k)
     exploded = _lookup_months(exploded, cal,
                               F.when(ptype.isin("first_business", "last_business"), month_k),
@@ -78,14 +96,17 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
                                F.when(ptype == "daily_business", F.col("_first_ord") + k))
     occ = (F.when(ptype == "daily", F.date_add(e, k))
            .when(ptype == "biweekly", F.date_add(F.col("_fortnight"), k * 14))
-           .when(ptype.isin("monthly_fixed", "monthly_first"),
-                 dx.clamp_day(month_k, _month_n(ptype, F.col("day_num"))))
+           .when(ptype.isin("monthly_fixed", "monthly_first"), dx.clamp_day(month_k, n))
            .when(ptype == "first_business", F.col("_m_first"))
            .when(ptype == "last_business", F.col("_m_last"))
            .when(ptype == "daily_business", F.col("_bd")))
+    seq = (F.when(ptype.isin("monthly_fixed", "monthly_first"), k + 1 - F.col("_skip"))
+           .when(ptype.isin("first_business", "last_business"),
+                 F.col("_m_ord") - F.col("_first_month_ord") + 1 - F.col("_skip"))
+           .otherwise(k + 1))
     return (exploded.withColumn("occurrence_date", occ)
             .where(F.col("occurrence_date").between(e, end))
-            .select(*keep, "occurrence_date", "offset"))
+            .select(*keep, "occurrence_date", seq.cast("int").alias("seq")))
 
 
 def next_occurrences(df: DataFrame, cal: BusinessCalendar, n: int = 12,
@@ -122,16 +143,13 @@ def next_occurrences(df: DataFrame, cal: BusinessCalendar, n: int = 12,
             .select(*keep, (k + 1).cast("int").alias("seq"), "occurrence_date"))
 
 
-def apply_end_conditions(occurrences: DataFrame, key: str = "rule_id") -> DataFrame:
-    """Cut each rule's ordered occurrences at its 'until' date and after its 'for N occurrences' count.
+def apply_end_conditions(occurrences: DataFrame) -> DataFrame:
+    """Cut each rule's numbered occurrences at its 'until' date and after its 'for N occurrences' count.
 
-    Input columns: ``key``, ``occurrence_date``, ``until_date`` and
-    ``occurrence_count`` (either may be NULL, meaning no such limit).  Rows
-    are numbered per rule in date order; a rule's rows are bounded by its
-    series length, so the per-rule window never holds more than one series.
+    Input columns: ``occurrence_date``, ``seq``, ``until_date`` and
+    ``occurrence_count`` (either may be NULL, meaning no such limit).  A
+    filter on each row: no shuffle.
     """
-    w = Window.partitionBy(key).orderBy("occurrence_date")
-    numbered = occurrences.withColumn("seq", F.row_number().over(w).cast("int"))
     keep = ((F.col("until_date").isNull() | (F.col("occurrence_date") <= F.col("until_date")))
             & (F.col("occurrence_count").isNull() | (F.col("seq") <= F.col("occurrence_count"))))
-    return numbered.where(keep)
+    return occurrences.where(keep)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: UTC timestamps, adaptive execution with
-# skew-join splitting and partition coalescing, and no web UI.
+# skew-join splitting and partition coalescing, streaming state kept in
+# RocksDB (off-heap, so per-rule state can grow past executor memory), and no
+# web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -150,3 +150,16 @@ def test_occurrence_laws(spark, small_dir):
 @pytest.mark.parametrize("job", [resolve_queries.resolve_recurrence_dates, text_queries.classify_by_text])
 def test_rows_out_equal_rows_in(spark, small_dir, job):
     assert job(spark, small_dir).count() == tables.schedule_rules(spark, small_dir).count()
+
+
+def test_occurrence_numbers_follow_date_order(spark, odd_dir):
+    """The arithmetic occurrence numbers equal a per-rule numbering in date order."""
+    from pyspark.sql import Window
+    from recurio.operators import occurrences as oc
+    from recurio.operators.extract import parse_text
+    from recurio.plans.calendar_queries import load_calendar
+    rules = parse_text(tables.schedule_rules(spark, odd_dir).select("rule_id", "recurrence_text"),
+                       "pattern_type", "effective_date", "day_num", "target_dow")
+    occ = oc.expand_occurrences(rules, load_calendar(spark, odd_dir))
+    by_date = F.row_number().over(Window.partitionBy("rule_id").orderBy("occurrence_date"))
+    assert occ.withColumn("expected", by_date).where("seq <> expected").count() == 0

@@ -235,3 +235,20 @@ def number_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 NUMBER_SCHEDULES_SQL = """
 SELECT rule_id, start_date, row_number() OVER (ORDER BY start_date ASC NULLS FIRST, rule_id) AS row_id
 FROM schedule_rules"""
+
+
+def roll_to_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule's start date rolled forward to the earliest trade date on or after it.
+
+    Rules with no start date, or starting after the calendar's last day, are
+    dropped; a start before the calendar maps to its first day.
+    """
+    cal = load_calendar(spark, data_dir)
+    rules = tables.schedule_rules(spark, data_dir).select("rule_id", "start_date")
+    return ru.roll_to_business_day(rules, cal, "start_date").select("rule_id", "start_date", "derived_date")
+
+
+ROLL_TO_BUSINESS_DAY_SQL = f"""WITH {CALENDAR_CTE}
+SELECT r.rule_id, r.start_date, min(c.b) AS derived_date
+FROM schedule_rules r JOIN cal c ON c.b >= r.start_date
+GROUP BY r.rule_id, r.start_date"""

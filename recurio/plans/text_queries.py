@@ -273,3 +273,13 @@ def approx_distinct_texts_per_account(spark: SparkSession, data_dir: str, rsd: f
     rules = _rules(spark, data_dir, "account_code", "recurrence_text")
     return rules.groupBy("account_code").agg(
         F.approx_count_distinct("recurrence_text", rsd).cast("double").alias("approx_distinct_texts"))
+
+
+def classify_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pattern type of each rule from its upstream frequency label (exact) and its text."""
+    rules = _rules(spark, data_dir, "rule_id", "frequency", "recurrence_text")
+    return ex.classify_by_frequency(rules).select("rule_id", "frequency", "pattern_type")
+
+
+CLASSIFY_BY_FREQUENCY_SQL = (f"WITH {LABEL_FREQUENCY_PATTERNS_CORE_SQL} "
+                             "SELECT rule_id, frequency, pattern_type FROM labelled")

@@ -186,17 +186,22 @@ AGREEING_PAIRS = (
 
 
 def classifier_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules whose frequency label and text classify differently (a NULL label type included)."""
+    """Rules whose frequency label and text classify differently (a NULL label type included).
+
+    The agreeing pairs form an eleven-row table; each rule's (label type,
+    value, text type) is anti-joined against it (broadcast: its size is
+    fixed), so only disagreeing rules remain.  The value takes part only for
+    business-day labels.
+    """
     rules = _rules(spark, data_dir, "rule_id", "frequency", "recurrence_text")
     labelled = ex.extract_pattern_value(rules).withColumnRenamed("pattern_type", "frequency_type")
     both = ex.classify_by_text(labelled).withColumnRenamed("pattern_type", "text_type")
-    agree = F.lit(False)
-    for ftype, value, ttype in AGREEING_PAIRS:
-        cond = (F.col("frequency_type") == ftype) & (F.col("text_type") == ttype)
-        if value is not None:
-            cond = cond & (F.col("pattern_value") == value)
-        agree = agree | F.coalesce(cond, F.lit(False))
-    return both.where(~agree).select("rule_id", "frequency", "frequency_type", "text_type")
+    pairs = spark.createDataFrame([(f, v or "", t) for f, v, t in AGREEING_PAIRS],
+                                  "frequency_type string, _value string, text_type string")
+    value = F.when(F.col("frequency_type") == "business_day", F.col("pattern_value")).otherwise(F.lit(""))
+    return (both.withColumn("_value", value)
+            .join(F.broadcast(pairs), ["frequency_type", "_value", "text_type"], "left_anti")
+            .select("rule_id", "frequency", "frequency_type", "text_type"))
 
 
 _PAIRS_SQL = " OR ".join(

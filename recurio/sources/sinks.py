@@ -19,6 +19,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recurio import __version__
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: the configured ``spark.checkpoint.dir``.
@@ -56,10 +58,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The default output folder of ``job`` run over the tables in ``data_dir``.
 
-    Stable across reruns (a streaming job resumes from its checkpoint there)
-    and distinct per input folder.
+    Stable across reruns (a streaming job resumes from its checkpoint there),
+    distinct per input folder and per library version, so a changed output
+    or state layout never resumes from an older one.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    key = f"{os.path.abspath(data_dir)}|{__version__}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:10]
     return work_dir(spark, job, tag)
 
 

@@ -3,12 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recurio.functions import dates as dx
-from recurio.functions import vocab
-from recurio.functions.text import (frequency_pattern_type, frequency_pattern_value, lookup_position,
-                                    lowered, short_date)
 from recurio.operators import occurrences as oc
 from recurio.operators.extract import parse_text
 from recurio.operators.resolve import resolve_schedules
@@ -106,64 +101,11 @@ def apply_end_conditions(spark: SparkSession, data_dir: str, horizon_days: int =
     return oc.apply_end_conditions(occ).select("rule_id", "seq", "occurrence_date", "end_condition")
 
 
-# Months between due dates for the label-based periodic types.
-PERIOD_MONTHS = (("quarterly", 3), ("half_yearly", 6), ("annual", 12))
-
-
 def next_periodic_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """First due dates of quarterly, half-yearly, annual and one-time rules, and the trade date they roll to.
 
-    The type comes from the upstream label.  The anchor is the effective
-    date in the text, else the start date.  Periodic rules fall on day N
-    ('day N of every M months', clamped to the month) or on the first or last
-    business day of the month, in the anchor's month when not before the
-    anchor, else M months later (M from the text, else 3, 6 or 12).  'Every
-    <month>' rules fall on the anchor if it is in that month, else on the
-    first of the next such month.  One-time rules fall on their 'once on' date,
-    else the anchor.  ``business_due_date`` rolls the due date forward to the
-    next trade date.
+    See :func:`recurio.operators.occurrences.periodic_due_dates` for the rules.
     """
     cal = load_calendar(spark, data_dir)
-    raw = tables.schedule_rules(spark, data_dir).select("rule_id", "frequency", "recurrence_text", "start_date")
-    lt = lowered("recurrence_text")
-    typed = (raw.withColumn("pattern_type", frequency_pattern_type(F.col("frequency"), lt))
-             .where(F.col("pattern_type").isin("quarterly", "half_yearly", "annual", "one_time"))
-             .withColumn("day_value", frequency_pattern_value(F.col("pattern_type"), lt).try_cast("int"))
-             .withColumn("_months", F.regexp_extract(lt, r"every (\d+) months", 1).try_cast("int"))
-             .withColumn("_named_month", F.regexp_extract(lt, r"every ([a-z]+)", 1))
-             .withColumn("_once_date", short_date(F.regexp_extract(lt, r"once on (\d{2}-[a-z]{3}-\d{2})", 1)))
-             .withColumn("_business", F.when(lt.contains("first business day"), "first")
-                         .when(lt.contains("last business day"), "last")))
-    parsed = parse_text(typed, "effective_date")
-    default_step = F.lit(None).cast("int")
-    for ptype, months in PERIOD_MONTHS:
-        default_step = F.when(F.col("pattern_type") == ptype, F.lit(months)).otherwise(default_step)
-    anchor = F.coalesce(F.col("effective_date"), F.col("start_date"))
-    step = F.coalesce(F.col("_months"), default_step)
-    named = lookup_position(F.col("_named_month"), vocab.MONTH_NAMES)
-    rows = parsed.withColumns({"anchor": anchor, "step_months": step, "_named": named})
-    a, s = F.col("anchor"), F.col("step_months")
-    later = F.add_months(dx.month_start(a), s)
-    months = cal.small(cal.month_index().select("month_start", "first_business_date", "last_business_date"))
-    this_m = months.select(F.col("month_start").alias("_ms0"), F.col("first_business_date").alias("_f0"),
-                           F.col("last_business_date").alias("_l0"))
-    next_m = months.select(F.col("month_start").alias("_ms1"), F.col("first_business_date").alias("_f1"),
-                           F.col("last_business_date").alias("_l1"))
-    rows = (rows.join(this_m, dx.month_start(a) == F.col("_ms0"), "left")
-            .join(next_m, later == F.col("_ms1"), "left"))
-    by_day = F.when(dx.clamp_day(a, F.col("day_value")) >= a, dx.clamp_day(a, F.col("day_value"))) \
-        .otherwise(dx.clamp_day(later, F.col("day_value")))
-    first_bd = F.when(F.col("_f0") >= a, F.col("_f0")).otherwise(F.col("_f1"))
-    last_bd = F.when(F.col("_l0") >= a, F.col("_l0")).otherwise(F.col("_l1"))
-    month_gap = F.pmod(F.col("_named") - F.month(a), F.lit(12))
-    by_name = F.when(month_gap == 0, a).otherwise(F.add_months(dx.month_start(a), month_gap))
-    due = (F.when(F.col("pattern_type") == "one_time", F.coalesce(F.col("_once_date"), a))
-           .when(F.col("_business") == "first", first_bd)
-           .when(F.col("_business") == "last", last_bd)
-           .when(F.col("day_value").isNotNull(), by_day)
-           .when(F.col("_named").isNotNull(), by_name))
-    dated = rows.withColumn("due_date", due)
-    rolled = cal.join_day(dated, F.col("due_date"), "_r_", columns=("next_business_date",))
-    return rolled.select(
-        "rule_id", "pattern_type", F.col("anchor").alias("anchor_date"), "step_months", "due_date",
-        cal.next_business_day(F.col("due_date"), F.col("_r_next_business_date")).alias("business_due_date"))
+    rules = tables.schedule_rules(spark, data_dir).select("rule_id", "frequency", "recurrence_text", "start_date")
+    return oc.periodic_due_dates(rules, cal)

@@ -38,7 +38,11 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small tables with NULLs, repeated rows and repeated keys, kept beside the scale folders."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"no odd tables in {data_root()}")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,11 +66,6 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return work_dir(spark, job, tag)
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of job ``name``."""
-    return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole table at ``path``, replacing what was there."""
     writer = df.write.mode("overwrite").format("parquet")

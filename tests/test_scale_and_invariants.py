@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import normalised
 from recurio.operators import changes as ch
 from recurio.operators.numbering import number_rows
 from recurio.plans import (change_queries, model_queries, occurrence_queries, resolve_queries,
@@ -163,3 +164,31 @@ def test_occurrence_numbers_follow_date_order(spark, odd_dir):
     occ = oc.expand_occurrences(rules, load_calendar(spark, odd_dir))
     by_date = F.row_number().over(Window.partitionBy("rule_id").orderBy("occurrence_date"))
     assert occ.withColumn("expected", by_date).where("seq <> expected").count() == 0
+
+
+@pytest.mark.parametrize("job", [resolve_queries.resolved_rules, rule_queries.next_monthly_day,
+                                 text_queries.extract_effective_parts, text_queries.label_frequency_patterns,
+                                 rule_queries.first_business_day_due],
+                         ids=lambda f: f.__name__)
+def test_same_results_with_ansi_on_and_off(spark, odd_dir, job):
+    """Malformed text, impossible dates and overflowing numbers give NULL either way, never an error."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = normalised(job(spark, odd_dir).collect())
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = normalised(job(spark, odd_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
+
+
+def test_intake_validation_same_with_ansi_off(spark, odd_dir):
+    from recurio.plans import intake_queries
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = normalised(intake_queries.validated_intake(spark, odd_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert normalised(intake_queries.validated_intake(spark, odd_dir).collect()) == lenient

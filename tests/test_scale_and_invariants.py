@@ -192,3 +192,47 @@ def test_intake_validation_same_with_ansi_off(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert normalised(intake_queries.validated_intake(spark, odd_dir).collect()) == lenient
+
+
+def _big_side_exchanges(plan: str) -> list[str]:
+    """Exchange lines of the physical plan that are not inside a broadcast's subtree."""
+    import re
+    found, inside = [], None
+    for line in plan.splitlines():
+        m = re.match(r"^([\s:|+-]*)(\w+)", line)
+        if not m:
+            continue
+        depth, op = len(m.group(1)), m.group(2)
+        if inside is not None and depth <= inside:
+            inside = None
+        if op == "BroadcastExchange" and inside is None:
+            inside = depth
+        elif op == "Exchange" and inside is None:
+            found.append(line.strip())
+    return found
+
+
+NO_SHUFFLE_JOBS = [
+    text_queries.classify_by_text, text_queries.extract_day_of_month, text_queries.extract_effective_date,
+    text_queries.extract_effective_parts, text_queries.extract_end_condition, text_queries.extract_weekday,
+    text_queries.flag_invalid_monthly, text_queries.label_frequency_patterns,
+    text_queries.classifier_disagreement, rule_queries.monthly_day_in_month, rule_queries.next_monthly_day,
+    rule_queries.first_business_day_due, rule_queries.daily_roll_to_trade_date,
+    rule_queries.daily_first_occurrence, rule_queries.biweekly_date_series,
+    rule_queries.fortnightly_next_inclusive, rule_queries.fortnightly_next_strict,
+    resolve_queries.resolved_rules, occurrence_queries.expand_occurrences_within_horizon,
+    occurrence_queries.next_n_occurrences, occurrence_queries.apply_end_conditions,
+    occurrence_queries.next_periodic_due_date,
+]
+
+
+@pytest.mark.parametrize("job", NO_SHUFFLE_JOBS, ids=lambda f: f.__name__)
+def test_rules_are_not_shuffled(spark, small_dir, job):
+    """Per-rule jobs are projections plus broadcast lookups: the rules side never shuffles."""
+    spark.conf.set("spark.recurio.min.partitions", "1")
+    try:
+        plan = _plan(job(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.recurio.min.partitions")
+    assert _big_side_exchanges(plan) == []
+    assert "EvalPython" not in plan

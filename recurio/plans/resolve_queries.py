@@ -236,3 +236,23 @@ def approx_lead_days_quantiles(spark: SparkSession, data_dir: str, accuracy: int
             .agg(F.count(F.lit(1)).alias("rules"), q.alias("q"))
             .select("pattern_type", "rules", F.col("q")[0].cast("int").alias("p50_lead_days"),
                     F.col("q")[1].cast("int").alias("p90_lead_days")))
+
+
+def business_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's first due date rolled forward to the next trade date (the 'following' convention).
+
+    A second lookup in the same broadcast day table; rules whose due date is
+    NULL or after the calendar's last day get a NULL business date.
+    """
+    cal = load_calendar(spark, data_dir)
+    resolved = resolve_schedules(tables.schedule_rules(spark, data_dir), cal)
+    rolled = cal.join_day(resolved, F.col("derived_date"), "_b_", columns=("next_business_date",))
+    return rolled.select("rule_id", "pattern_type", "derived_date",
+                         cal.next_business_day(F.col("derived_date"), F.col("_b_next_business_date"))
+                         .alias("business_due_date"))
+
+
+BUSINESS_DUE_DATES_SQL = f"""WITH {RESOLVED_CTE}
+SELECT r.rule_id, r.pattern_type, r.derived_date,
+       (SELECT min(c.b) FROM cal c WHERE c.b >= r.derived_date) AS business_due_date
+FROM resolved r"""

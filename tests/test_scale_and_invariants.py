@@ -220,7 +220,8 @@ NO_SHUFFLE_JOBS = [
     rule_queries.first_business_day_due, rule_queries.daily_roll_to_trade_date,
     rule_queries.daily_first_occurrence, rule_queries.biweekly_date_series,
     rule_queries.fortnightly_next_inclusive, rule_queries.fortnightly_next_strict,
-    resolve_queries.resolved_rules, occurrence_queries.expand_occurrences_within_horizon,
+    resolve_queries.resolved_rules, resolve_queries.business_due_dates,
+    occurrence_queries.expand_occurrences_within_horizon,
     occurrence_queries.next_n_occurrences, occurrence_queries.apply_end_conditions,
     occurrence_queries.next_periodic_due_date,
 ]

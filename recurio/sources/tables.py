@@ -7,9 +7,11 @@ plan.  Parquet readers prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEDULE_RULES = T.StructType([
@@ -84,16 +86,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if name in ROW_TABLES:
-        df = spread(df)
+        df = spread(df, name)
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than ``spark.recurio.min.partitions``."""
+_reads = itertools.count()
+
+
+def spread(df: DataFrame, name: str = "table") -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than ``spark.recurio.min.partitions``.
+
+    The spread rows are observed (``<name>_rows_read_<n>`` counts them for
+    query listeners), and because Spark does not push filters through an
+    observation, filters on parsed text fields then run after the spread, on
+    every core, instead of inside the one scan task.
+    """
     spark = df.sparkSession
     wanted = int(spark.conf.get("spark.recurio.min.partitions", str(spark.sparkContext.defaultParallelism)))
     if wanted > 1 and df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
+        return df.repartition(wanted).observe(f"{name}_rows_read_{next(_reads)}", F.count(F.lit(1)).alias("rows"))
     return df
 
 

@@ -43,14 +43,14 @@ def parse_text(df: DataFrame, *fields: str, text: str = "recurrence_text") -> Da
         raw.update({f"_eff{g}": tx.extract_or_null(lt, vocab.EFFECTIVE_RE, g) for g in (1, 2, 3)})
     if longf:
         raw.update({f"_long{g}": tx.extract_or_null(lt, vocab.LONG_EFFECTIVE_RE, g) for g in (1, 2, 3)})
-    if "until_date" in want:
-        raw["_until"] = F.split(tx.extract_or_null(lt, vocab.UNTIL_RE), "-")
+    ends = want & {"end_condition", "until_date", "occurrence_count"}
+    if ends:
+        raw["_until_text"] = tx.extract_or_null(lt, vocab.UNTIL_RE)
+        raw["_count_text"] = tx.extract_or_null(lt, vocab.OCCURRENCES_RE)
     if wday:
         raw["weekday_text"] = tx.weekday_text(lt)
     direct = {"pattern_type": tx.pattern_type_by_text, "day_num": tx.day_of_month,
-              "effective_date": tx.effective_date,
-              "end_condition": tx.end_condition, "occurrence_count": tx.occurrence_count,
-              "week_interval": tx.week_interval}
+              "effective_date": tx.effective_date, "week_interval": tx.week_interval}
     raw.update({name: fn(lt) for name, fn in direct.items() if name in want})
     helpers += [c for c in raw if c.startswith("_")]
 
@@ -63,8 +63,12 @@ def parse_text(df: DataFrame, *fields: str, text: str = "recurrence_text") -> Da
         parts.update({"_long_day": tx.to_int(F.col("_long1")),
                       "_long_month": tx.lookup_position(F.col("_long2"), vocab.MONTH_NAMES),
                       "_long_year": tx.to_int(F.col("_long3"))})
+    if "end_condition" in want:
+        parts["end_condition"] = F.coalesce(F.col("_until_text"), F.col("_count_text"))
+    if "occurrence_count" in want:
+        parts["occurrence_count"] = tx.to_int(F.col("_count_text"))
     if "until_date" in want:
-        u = F.col("_until")
+        u = F.split(F.col("_until_text"), "-")
         parts.update({"_until_day": tx.to_int(F.try_element_at(u, F.lit(1))),
                       "_until_month": tx.lookup_position(F.try_element_at(u, F.lit(2)), vocab.MONTH_ABBREVIATIONS),
                       "_until_year": tx.to_int(F.try_element_at(u, F.lit(3))) + F.lit(2000)})

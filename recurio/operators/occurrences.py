@@ -46,7 +46,8 @@ def _lookup_ordinal(df: DataFrame, cal: BusinessCalendar, key: Column) -> DataFr
 
 
 def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int = 365,
-                       keep: Sequence[str] = ("rule_id",)) -> DataFrame:
+                       keep: Sequence[str] = ("rule_id",), until: str | None = None,
+                       limit: str | None = None) -> DataFrame:
     """Every occurrence date o with E <= o <= E + horizon_days of each rule, numbered 1, 2, ...
 
     Input columns: ``pattern_type``, ``effective_date`` (E), ``day_num``,
@@ -57,19 +58,26 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
     fortnights and business-day ordinals are consecutive; monthly series may
     skip the first month (day N already passed); business-month series count
     months by their ordinal among months with business days.
+
+    ``until`` names a date column that ends a rule's series early and
+    ``limit`` an integer column that caps its number of occurrences (NULL: no
+    such end).  Both shorten the generated series itself, so rules that end
+    early never produce the rows they would drop.
     """
     h = horizon_days
     ptype, e = F.col("pattern_type"), F.col("effective_date")
-    end = F.date_add(e, h)
-    rules = cal.join_day(df, e, "_s_", columns=("business_days_before", "month_first_business_date",
-                                                "month_last_business_date"))
-    rules = cal.join_day(rules, F.date_add(e, h + 1), "_t_", columns=("business_days_before",))
+    horizon_end = F.date_add(e, h)
+    rules = df.withColumn("_end", F.least(horizon_end, F.col(until)) if until else horizon_end)
+    end = F.col("_end")
+    rules = cal.join_day(rules, e, "_s_", columns=("business_days_before", "month_first_business_date",
+                                                   "month_last_business_date"))
+    rules = cal.join_day(rules, F.date_add(end, 1), "_t_", columns=("business_days_before",))
     rules = cal.join_day(rules, dx.month_start(e), "_u_", columns=("next_month_ord",))
     first_ord = cal.business_days_before(e, F.col("_s_business_days_before")) + F.lit(1)
-    last_ord = cal.business_days_before(F.date_add(e, h + 1), F.col("_t_business_days_before"))
+    last_ord = cal.business_days_before(F.date_add(end, 1), F.col("_t_business_days_before"))
     fortnight = dx.on_or_after(e, F.col("target_dow"))
     months = F.months_between(dx.month_start(end), dx.month_start(e)).cast("int") + F.lit(1)
-    count = (F.when(ptype == "daily", F.lit(h + 1))
+    count = (F.when(ptype == "daily", F.datediff(end, e) + F.lit(1))
              .when(ptype == "daily_business", F.greatest(last_ord - first_ord + F.lit(1), F.lit(0)))
              .when(ptype == "biweekly",
                    F.greatest(F.floor(F.datediff(end, fortnight) / 14).cast("int") + F.lit(1), F.lit(0)))
@@ -83,12 +91,20 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
                           .otherwise(F.coalesce(own_bound < e, F.lit(False))))
     first_month_ord = (F.when(dx.month_start(e) < dx.month_start(cal.lo_lit), F.lit(1))
                        .otherwise(F.col("_u_next_month_ord")))
+    count = F.coalesce(count, F.lit(0))
+    if limit:
+        # Day, fortnight and business-day series number their candidates 1, 2, ...;
+        # a monthly series may skip its first candidate; business-month series can
+        # skip months with no business day, so they are only cut by the filter below.
+        cap = (F.when(ptype.isin("daily", "biweekly", "daily_business"), F.col(limit))
+               .when(ptype.isin("monthly_fixed", "monthly_first"), F.col(limit) + F.lit(1)))
+        count = F.greatest(F.least(count, F.coalesce(cap, count)), F.lit(0))
     exploded = (rules.withColumns({"_first_ord": first_ord, "_fortnight": fortnight,
-                                   "_count": F.coalesce(count, F.lit(0)),
+                                   "_count": count,
                                    "_skip": first_month_passed.cast("int"),
                                    "_first_month_ord": first_month_ord})
                 .select(*keep, "pattern_type", "effective_date", "day_num", "_first_ord", "_fortnight",
-                        "_skip", "_first_month_ord",
+                        "_skip", "_first_month_ord", "_end",
                         F.explode(F.when(F.col("_count") > 0, F.sequence(F.lit(0), F.col("_count") - 1)))
                         .alias("_k")))
     k = F.col("_k")
@@ -108,9 +124,11 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
            .when(ptype.isin("first_business", "last_business"),
                  F.col("_m_ord") - F.col("_first_month_ord") + 1 - F.col("_skip"))
            .otherwise(k + 1))
-    return (exploded.withColumn("occurrence_date", occ)
-            .where(F.col("occurrence_date").between(e, end))
-            .select(*keep, "occurrence_date", seq.cast("int").alias("seq")))
+    out = (exploded.withColumn("occurrence_date", occ).withColumn("seq", seq.cast("int"))
+           .where(F.col("occurrence_date").between(e, end)))
+    if limit:
+        out = out.where(F.col(limit).isNull() | (F.col("seq") <= F.col(limit)))
+    return out.select(*keep, "occurrence_date", "seq")
 
 
 def next_occurrences(df: DataFrame, cal: BusinessCalendar, n: int = 12,

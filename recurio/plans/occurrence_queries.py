@@ -97,7 +97,8 @@ def apply_end_conditions(spark: SparkSession, data_dir: str, horizon_days: int =
                        "pattern_type", "effective_date", "day_num", "target_dow", "end_condition",
                        "until_date", "occurrence_count")
     occ = oc.expand_occurrences(rules, cal, horizon_days,
-                                keep=("rule_id", "end_condition", "until_date", "occurrence_count"))
+                                keep=("rule_id", "end_condition", "until_date", "occurrence_count"),
+                                until="until_date", limit="occurrence_count")
     return oc.apply_end_conditions(occ).select("rule_id", "seq", "occurrence_date", "end_condition")
 
 

@@ -72,10 +72,28 @@ def test_end_conditions(spark, text, expected):
     df = spark.createDataFrame([(1, text)], "rule_id long, recurrence_text string")
     parsed = parse_text(df, "pattern_type", "effective_date", "day_num", "target_dow", "end_condition",
                         "until_date", "occurrence_count")
-    occ = oc.expand_occurrences(parsed, cal, keep=("rule_id", "until_date", "occurrence_count"))
+    occ = oc.expand_occurrences(parsed, cal, keep=("rule_id", "until_date", "occurrence_count"),
+                                until="until_date", limit="occurrence_count")
     got = oc.apply_end_conditions(occ).orderBy("seq").collect()
     if expected is None:
         assert len(got) == 366
     else:
         assert [r.occurrence_date for r in got] == expected
         assert [r.seq for r in got] == list(range(1, len(expected) + 1))
+
+
+def test_cut_series_equal_filtered_full_series(spark, odd_dir):
+    """Ending series inside the generator gives exactly the full series filtered afterwards."""
+    from recurio.plans.calendar_queries import load_calendar
+    from recurio.sources import tables
+    cal = load_calendar(spark, odd_dir)
+    rules = parse_text(tables.schedule_rules(spark, odd_dir).select("rule_id", "recurrence_text"),
+                       "pattern_type", "effective_date", "day_num", "target_dow", "until_date",
+                       "occurrence_count")
+    keep = ("rule_id", "until_date", "occurrence_count")
+    full = oc.apply_end_conditions(oc.expand_occurrences(rules, cal, keep=keep))
+    cut = oc.expand_occurrences(rules, cal, keep=keep, until="until_date", limit="occurrence_count")
+    cols = ["rule_id", "occurrence_date", "seq"]
+    assert full.select(cols).subtract(cut.select(cols)).count() == 0
+    assert cut.select(cols).subtract(full.select(cols)).count() == 0
+    assert full.count() == cut.count()

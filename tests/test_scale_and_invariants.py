@@ -237,3 +237,36 @@ def test_rules_are_not_shuffled(spark, small_dir, job):
         spark.conf.unset("spark.recurio.min.partitions")
     assert _big_side_exchanges(plan) == []
     assert "EvalPython" not in plan
+
+
+def test_hot_group_of_copies(spark, tmp_path):
+    """A third of the rules are copies of one rule; duplicate groups still come out exactly."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    rows = []
+    for i in range(1, 1201):
+        if i % 3 == 0:
+            rows.append((i, "ACHQ000001", "Monthly", "Occurs day 5 of every month effective 01-Jan-26", D(2026, 1, 1)))
+        elif i % 7 == 0:
+            rows.append((i, "AC00000002", None, None, None))
+        else:
+            rows.append((i, f"AC{i % 40:08d}", "Daily", f"Occurs every day effective {i % 28 + 1:02d}-Feb-26",
+                         D(2026, 2, i % 28 + 1)))
+    cols = list(zip(*rows))
+    table = pa.table({"rule_id": pa.array(cols[0], pa.int64()), "account_code": cols[1], "frequency": cols[2],
+                      "recurrence_text": cols[3], "start_date": pa.array(cols[4], pa.date32()),
+                      "created_at": pa.array([None] * len(rows), pa.timestamp("us", tz="UTC"))})
+    pq.write_table(table, tmp_path / "schedule_rules.parquet")
+    pq.write_table(pa.table({"trade_date": pa.array([D(2026, 1, 2) + dt.timedelta(days=k) for k in range(400)],
+                                                    pa.date32())}), tmp_path / "trade_dates.parquet")
+    got = {r.rule_id: (r.first_rule_id, r.group_size)
+           for r in text_queries.duplicate_rules(spark, str(tmp_path)).collect()}
+    groups: dict[tuple, list[int]] = {}
+    for r in rows:
+        groups.setdefault(r[1:], []).append(r[0])
+    expected = {i: (min(ids), len(ids)) for ids in groups.values() if len(ids) > 1 for i in ids}
+    assert got == expected
+    assert max(size for _, size in got.values()) == 400
+    due = {r.account_code: r for r in resolve_queries.next_due_per_account(spark, str(tmp_path)).collect()}
+    assert due["ACHQ000001"].next_due_date == D(2026, 1, 5)
+    assert due["ACHQ000001"].rules_due == 400 and due["ACHQ000001"].first_rule_id == 3

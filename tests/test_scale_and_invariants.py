@@ -270,3 +270,21 @@ def test_hot_group_of_copies(spark, tmp_path):
     due = {r.account_code: r for r in resolve_queries.next_due_per_account(spark, str(tmp_path)).collect()}
     assert due["ACHQ000001"].next_due_date == D(2026, 1, 5)
     assert due["ACHQ000001"].rules_due == 400 and due["ACHQ000001"].first_rule_id == 3
+
+
+def test_reruns_replace_instead_of_append(spark, small_dir, tmp_path):
+    """Running a writing job twice leaves the same table, never a second copy."""
+    from recurio.plans import intake_queries
+    out = str(tmp_path / "export")
+    first = normalised(resolve_queries.export_due_dates_by_month(spark, small_dir, out_dir=out).collect())
+    second = normalised(resolve_queries.export_due_dates_by_month(spark, small_dir, out_dir=out).collect())
+    assert first == second
+    assert sum(r[1] for r in second) == tables.schedule_rules(spark, small_dir).count()
+    rules_out = str(tmp_path / "rules")
+    once = sorted(intake_queries.upsert_intake_into_rules(spark, small_dir, out_dir=rules_out).collect(),
+                  key=lambda r: r.rule_id)
+    twice = sorted(intake_queries.upsert_intake_into_rules(spark, small_dir, out_dir=rules_out).collect(),
+                   key=lambda r: r.rule_id)
+    assert once == twice
+    assert len(once) >= tables.schedule_rules(spark, small_dir).count()
+    assert len({r.rule_id for r in once}) == len(once)

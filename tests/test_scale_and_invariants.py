@@ -288,3 +288,21 @@ def test_reruns_replace_instead_of_append(spark, small_dir, tmp_path):
     assert once == twice
     assert len(once) >= tables.schedule_rules(spark, small_dir).count()
     assert len({r.rule_id for r in once}) == len(once)
+
+
+def test_flagship_same_without_broadcast(spark, odd_dir):
+    """Over the broadcast limit, and with Spark's own broadcasting off, shuffled joins resolve the same."""
+    from recurio.operators.calendar import BusinessCalendar
+    from recurio.operators.resolve import resolve_schedules
+    rules = tables.schedule_rules(spark, odd_dir)
+    expected = normalised(resolve_schedules(rules, BusinessCalendar(tables.trade_dates(spark, odd_dir))).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = BusinessCalendar(tables.trade_dates(spark, odd_dir), broadcast_limit_days=0)
+        shuffled = resolve_schedules(rules, big)
+        plan = _plan(shuffled)
+        assert "BroadcastHashJoin" not in plan and ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
+        assert normalised(shuffled.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

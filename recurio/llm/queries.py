@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurio.llm import byte_bpe, corpus, exact_dedup, packing, repeats, simhash
+from recurio.llm import byte_bpe, corpus, exact_dedup, packing, quality, repeats, simhash, toxicity, url_filter, warc
 from recurio.sources import sinks
 
 
@@ -48,3 +48,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without the passages that earlier documents have."""
     cut = repeats.remove_repeats(corpus.read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every text, and whether the base rules and the proven cutoffs keep it."""
+    judged = quality.judge(corpus.read(spark, data_dir, "documents"), corpus.read(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+             "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed: by the longest rule that fits it, else by the model."""
+    return url_filter.filter_urls(corpus.read(spark, data_dir, "pages"), URL_RULES)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity probabilities of every text and whether it is rejected, learned from the labelled documents."""
+    documents = corpus.read(spark, data_dir, "documents")
+    return toxicity.classify(documents, toxicity.train(documents, corpus.read(spark, data_dir, "labels")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and found again through their merged index."""
+    path = f"{sinks.shared_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(corpus.read(spark, data_dir, "pages"), path)
+    return warc.capture_index(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -22,6 +22,7 @@ of a stretch within one task's documents are settled before anything is sent.
 from __future__ import annotations
 
 import gc
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -208,16 +209,18 @@ def _copied_ranges(batches):
         yield settle(pa.Table.from_batches(waiting))
 
 
-def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, whole_characters: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Cut from each text what a document with a smaller id already has.
 
     ``documents`` has ``doc_id`` and ``text`` (NULL counts as empty); other columns are
     ignored.  Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes.  With
     ``whole_characters`` a character stays unless all its bytes go, so that ``kept`` is
-    valid UTF-8.  Texts shorter than ``WINDOW`` bytes stay as they are.
+    valid UTF-8.  Texts shorter than ``WINDOW`` bytes stay as they are.  The input columns named
+    in ``carry`` come along in a struct of that name, ``carried``.
     """
     spark = documents.sparkSession
+    carried = [F.struct(*carry).alias("carried")] if carry else []
     texts = documents.select("doc_id", text_of("text").alias("text"))
     found = in_python(texts, _anchor_rows, "anchor long, doc_id long")
     shared = (found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
@@ -231,22 +234,25 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
-    def packed(batch):
+    def packed(batches):
         pack = zstandard.ZstdCompressor(level=1).compress
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            yield doc_id, pack(text.encode("utf-8", "replace"))
-
-    texts = in_python(texts, by_slices(packed, pa.schema([("doc_id", pa.int64()), ("packed", pa.binary())])),
-                      "doc_id long, packed binary")
-    stretches = in_python(texts.join(per_document, "doc_id").sortWithinPartitions("doc_id"), _stretch_rows,
+        for batch in batches:
+            column = pa.array([pack(text.as_py().encode("utf-8", "replace")) for text in batch["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([column, *batch.columns[1:]], names=["packed", *batch.schema.names[1:]])
+
+    whole = documents.select(text_of("text").cast("string").alias("text"), "doc_id", *carried)
+    layout = whole.select(F.lit(b"").alias("packed"), *whole.columns[1:]).schema
+    texts = in_python(whole, packed, layout)
+    stretches = in_python(texts.select("doc_id", "packed").join(per_document, "doc_id").sortWithinPartitions("doc_id"), _stretch_rows,
                           "deal long, doc_id long, start long, size long, piece binary")
     ranges = in_python(stretches.repartition("deal").sortWithinPartitions("deal"), _copied_ranges,
                        "doc_id long, start long, size long")
     per_text = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
 
-    def cut(batch):
+    def cut(batches):
         unpack = zstandard.ZstdDecompressor().decompress
-        for doc_id, data, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "packed", "ranges"))):
+
+        def rest(data: bytes, own: list[dict] | None):
             raw = unpack(data)
             change = np.zeros(len(raw) + 1, np.int32)
             if own:
@@ -258,9 +264,17 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
             if whole_characters and len(raw):
                 heads = np.flatnonzero(text & 0xC0 != 0x80)
                 gone = np.repeat(np.logical_and.reduceat(gone, heads), np.diff(heads, append=len(raw)))
-            spans = np.count_nonzero(np.diff(gone, prepend=False) & gone)
-            yield doc_id, len(raw), int(gone.sum()), spans, text[~gone].tobytes()
-
-    return in_python(texts.join(per_text, "doc_id", "left"), by_slices(cut, pa.schema(
-        [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-         ("kept", pa.binary())])), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+            return len(raw), int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone)), text[~gone].tobytes()
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                counts = zip(*(rest(d.as_py(), r.as_py()) for d, r in zip(part["packed"], part["ranges"])))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], *(pa.array(c, t) for c, t in zip(counts, [pa.int64()] * 3 + [pa.binary()])),
+                     *(part[c] for c in part.schema.names if c == "carried")], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"] + ["carried"] * bool(carry))
+
+    number = F.lit(0).cast("long")
+    result = texts.select("doc_id", number.alias("n_bytes"), number.alias("n_removed"), number.alias("n_spans"),
+                          F.lit(b"").alias("kept"), *["carried"] * bool(carry)).schema
+    return in_python(texts.join(per_text, "doc_id", "left"), cut, result)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import shutil
 import tempfile
@@ -43,6 +44,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of DataFrames that are no longer in use.
+
+    Spark does so when the driver collects garbage, and holds on to the last query until
+    another one has run.
+    """
+    spark.range(1).count()
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 @functools.cache
 def _ship_library(application_id: str) -> None:
     """Send this package to the application's Python workers, once."""

@@ -21,7 +21,6 @@ of a stretch within one task's documents are settled before anything is sent.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Sequence
 
 import numpy as np
@@ -31,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recurio.llm.corpus import SLICE_ROWS, by_slices, in_python, stored, text_of
+from recurio.llm.corpus import SLICE_ROWS, by_slices, in_python, release_shuffles, stored, text_of
 
 WINDOW = 50
 GRAM = 16
@@ -219,7 +218,6 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False, carry:
     valid UTF-8.  Texts shorter than ``WINDOW`` bytes stay as they are.  The input columns named
     in ``carry`` come along in a struct of that name, ``carried``.
     """
-    spark = documents.sparkSession
     carried = [F.struct(*carry).alias("carried")] if carry else []
     texts = documents.select("doc_id", text_of("text").alias("text"))
     found = in_python(texts, _anchor_rows, "anchor long, doc_id long")
@@ -231,8 +229,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False, carry:
         F.collect_list(F.when(F.col("places") > COMMON, F.col("anchor"))).alias("common")))
     # The anchors' shuffle files are as large as the input; let Spark remove them now.
     del found, shared
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    release_shuffles(documents.sparkSession)
 
     def packed(batches):
         pack = zstandard.ZstdCompressor(level=1).compress

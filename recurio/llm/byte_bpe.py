@@ -95,7 +95,6 @@ class ByteTokenizer:
             self.tokens[rank] = token
         self.pattern = regex.compile(PATTERN)
         self.pieces = Remembered(lambda piece: pack_ids(merge(piece.encode("utf-8", "replace"), self.ranks)))
-        self.firsts = Remembered(self._stretch)
         self.spaced = Remembered(lambda rest: self._stretch(" " + rest))
 
     # One space before something other than white space always begins a pre-token.
@@ -107,7 +106,7 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         cut = self.BREAK.split(text) if self.UNEVEN.search(text) else text.split(" ")
-        return self.firsts[cut[0]] + b"".join(map(self.spaced.__getitem__, cut[1:]))
+        return self._stretch(cut[0]) + b"".join(map(self.spaced.__getitem__, cut[1:]))
 
     def decode(self, ids: bytes) -> bytes:
         numbers = array("I", ids)

@@ -84,9 +84,6 @@ def fit_frequency_model(rules: DataFrame, holdout: F.Column, text: str = "recurr
     """Fit on labelled rows outside ``holdout`` and measure accuracy on labelled rows inside it."""
     labelled = labelled_rows(rules.select("rule_id", text, label), label).withColumn("_holdout", holdout)
     train = labelled.where(~F.col("_holdout"))
-    parallelism = rules.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
     test = labelled.where(F.col("_holdout"))
     indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
     fitted = feature_pipeline(text).fit(indexer.transform(train))

@@ -19,7 +19,7 @@ LINE_VALUES = ("intake_id", "rule_ref", "account_code", "frequency", "recurrence
 
 # A start date: four-digit year, one- or two-digit month and day joined by '-',
 # optionally followed by 'T' or a space and anything.
-START_DATE_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})([T ].*)?$"
+START_DATE_RE = r"(?s)^(\d{4})-(\d{1,2})-(\d{1,2})([T ].*)?$"
 
 
 def trim_space(c: Column) -> Column:

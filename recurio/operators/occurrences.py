@@ -59,15 +59,25 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
     skip the first month (day N already passed); business-month series count
     months by their ordinal among months with business days.
 
-    ``until`` names a date column that ends a rule's series early and
-    ``limit`` an integer column that caps its number of occurrences (NULL: no
-    such end).  Both shorten the generated series itself, so rules that end
-    early never produce the rows they would drop.
+    ``until`` names a date column that ends a rule's series and ``limit`` an
+    integer column with its number of occurrences (NULL: no such end).  A rule
+    with an end runs up to it, within the horizon or beyond, but never past the
+    calendar (business-day rules) or the year 9999.
     """
     h = horizon_days
     ptype, e = F.col("pattern_type"), F.col("effective_date")
     horizon_end = F.date_add(e, h)
-    rules = df.withColumn("_end", F.least(horizon_end, F.col(until)) if until else horizon_end)
+    series_end = horizon_end
+    if limit:
+        # Days that hold so many occurrences for certain; the count itself is cut below.
+        days = F.col(limit).cast("long") * F.when(ptype == "daily", 1).when(ptype == "biweekly", 14).otherwise(31) + 31
+        latest = F.when(ptype.isin("daily_business", "first_business", "last_business"), F.greatest(cal.hi_lit, e)) \
+            .otherwise(F.lit("9999-12-30").cast("date"))
+        series_end = F.when(F.col(limit).isNotNull(), F.date_add(
+            e, F.least(days, F.datediff(latest, e).cast("long")).cast("int"))).otherwise(series_end)
+    if until:
+        series_end = F.coalesce(F.col(until), series_end)
+    rules = df.withColumn("_end", series_end)
     end = F.col("_end")
     rules = cal.join_day(rules, e, "_s_", columns=("business_days_before", "month_first_business_date",
                                                    "month_last_business_date"))
@@ -97,8 +107,8 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
         # a monthly series may skip its first candidate; business-month series can
         # skip months with no business day, so they are only cut by the filter below.
         cap = (F.when(ptype.isin("daily", "biweekly", "daily_business"), F.col(limit))
-               .when(ptype.isin("monthly_fixed", "monthly_first"), F.col(limit) + F.lit(1)))
-        count = F.greatest(F.least(count, F.coalesce(cap, count)), F.lit(0))
+               .when(ptype.isin("monthly_fixed", "monthly_first"), F.col(limit).cast("long") + F.lit(1)))
+        count = F.greatest(F.least(count, F.coalesce(cap, count)), F.lit(0)).cast("int")
     exploded = (rules.withColumns({"_first_ord": first_ord, "_fortnight": fortnight,
                                    "_count": count,
                                    "_skip": first_month_passed.cast("int"),
@@ -197,7 +207,8 @@ def periodic_due_dates(rules: DataFrame, cal: BusinessCalendar) -> DataFrame:
     lt = lowered("recurrence_text")
     typed = (rules.withColumn("pattern_type", frequency_pattern_type(F.col("frequency"), lt))
              .where(F.col("pattern_type").isin("quarterly", "half_yearly", "annual", "one_time"))
-             .withColumn("day_value", frequency_pattern_value(F.col("pattern_type"), lt).try_cast("int"))
+             .withColumn("day_value", F.coalesce(
+                 frequency_pattern_value(F.col("pattern_type"), lt).try_cast("int"), F.when(lt.contains("first of"), 1)))
              .withColumn("_months", F.regexp_extract(lt, r"every (\d+) months", 1).try_cast("int"))
              .withColumn("_named_month", F.regexp_extract(lt, r"every ([a-z]+)", 1))
              .withColumn("_once_date", short_date(F.regexp_extract(lt, r"once on (\d{2}-[a-z]{3}-\d{2})", 1)))
@@ -208,11 +219,12 @@ def periodic_due_dates(rules: DataFrame, cal: BusinessCalendar) -> DataFrame:
     for ptype, months in PERIOD_MONTHS:
         default_step = F.when(F.col("pattern_type") == ptype, F.lit(months)).otherwise(default_step)
     anchor = F.coalesce(F.col("effective_date"), F.col("start_date"))
-    step = F.coalesce(F.col("_months"), default_step)
+    step = F.coalesce(F.when(F.col("_months") >= 1, F.col("_months")), default_step)
     named = lookup_position(F.col("_named_month"), vocab.MONTH_NAMES)
     rows = parsed.withColumns({"anchor": anchor, "step_months": step, "_named": named})
     a, s = F.col("anchor"), F.col("step_months")
-    later = F.add_months(dx.month_start(a), s)
+    # NULL when the step leads past the year 9999, the last valid one.
+    later = F.add_months(dx.month_start(a), F.when(s <= 12 * (F.lit(9999) - F.year(a)), s))
     months = cal.small(cal.month_index().select("month_start", "first_business_date", "last_business_date"))
     this_m = months.select(F.col("month_start").alias("_ms0"), F.col("first_business_date").alias("_f0"),
                            F.col("last_business_date").alias("_l0"))

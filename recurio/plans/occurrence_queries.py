@@ -87,10 +87,10 @@ UNION ALL SELECT * FROM by_month WHERE seq <= 12"""
 
 
 def apply_end_conditions(spark: SparkSession, data_dir: str, horizon_days: int = 365) -> DataFrame:
-    """Occurrences within the horizon, stopped at each rule's 'until' date and after its 'for N' count.
+    """Each rule's occurrences up to its 'until' date or for its 'for N occurrences' count.
 
     Output: ``rule_id, seq, occurrence_date, end_condition``; rules without an
-    end condition keep their whole series.
+    end condition are listed for ``horizon_days``.
     """
     cal = load_calendar(spark, data_dir)
     rules = parse_text(tables.schedule_rules(spark, data_dir).select("rule_id", "recurrence_text"),

@@ -269,15 +269,16 @@ FROM schedule_rules
 QUALIFY count(*) OVER (PARTITION BY account_code, frequency, recurrence_text, start_date) >= 2"""
 
 
-def approx_distinct_texts_per_account(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per account, an approximate count of distinct rule texts (exact comparison, NULL ignored).
+def approx_distinct_texts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the number of distinct rule texts, told apart by 64-bit hashes (NULL ignored).
 
-    HyperLogLog++ sketches merge map-side, so the hot account costs one small
-    sketch per task; ``rsd`` = 1% keeps estimates well inside 5% of the truth.
+    The first aggregation removes repeats within each task and spreads the hot
+    account over the cluster by hash; only numbers are shuffled, never texts.
     """
-    rules = _rules(spark, data_dir, "account_code", "recurrence_text")
-    return rules.groupBy("account_code").agg(
-        F.approx_count_distinct("recurrence_text", rsd).cast("double").alias("approx_distinct_texts"))
+    hashes = _rules(spark, data_dir, "account_code", "recurrence_text").select(
+        "account_code", F.when(F.col("recurrence_text").isNotNull(), F.xxhash64("recurrence_text")).alias("text_hash"))
+    return hashes.distinct().groupBy("account_code").agg(
+        F.count("text_hash").cast("double").alias("approx_distinct_texts"))
 
 
 def classify_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: the configured ``spark.checkpoint.dir``.
 
     When the session names none (a laptop or a unit test), a fresh local
-    folder is created and registered as the checkpoint folder.
+    folder is created and registered as the checkpoint folder; on a cluster,
+    where executors could not share it, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -33,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="recurio-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -61,7 +64,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     distinct per input folder and per library version, so a changed output
     or state layout never resumes from an older one.
     """
-    key = f"{os.path.abspath(data_dir)}|{__version__}"
+    folder = data_dir if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
+    key = f"{folder}|{__version__}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:10]
     return work_dir(spark, job, tag)
 

@@ -7,11 +7,9 @@ plan.  Parquet readers prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEDULE_RULES = T.StructType([
@@ -71,41 +69,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Tables whose rows carry per-row work (regexes, series) worth spreading over every core.
-ROW_TABLES = ("schedule_rules", "rule_changes", "rule_intake", "effective_dates")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` with its declared schema.
-
-    A row table whose files split into fewer scan partitions than the
-    cluster has cores (a small file, or one written as a single row group) is
-    spread round-robin over ``spark.recurio.min.partitions`` partitions (default:
-    the default parallelism), so per-row parsing uses every core.  Large
-    inputs already split into more partitions and are left as they are.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if name in ROW_TABLES:
-        df = spread(df, name)
-    return df
-
-
-_reads = itertools.count()
-
-
-def spread(df: DataFrame, name: str = "table") -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than ``spark.recurio.min.partitions``.
-
-    The spread rows are observed (``<name>_rows_read_<n>`` counts them for
-    query listeners), and because Spark does not push filters through an
-    observation, filters on parsed text fields then run after the spread, on
-    every core, instead of inside the one scan task.
-    """
-    spark = df.sparkSession
-    wanted = int(spark.conf.get("spark.recurio.min.partitions", str(spark.sparkContext.defaultParallelism)))
-    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted).observe(f"{name}_rows_read_{next(_reads)}", F.count(F.lit(1)).alias("rows"))
-    return df
+    """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def schedule_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +97,10 @@ def trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None):
     """Read the files of table ``name`` in ``folder`` as a stream, oldest file first.
 
-    The folder is a landing area: ``{name}.parquet`` or ``{name}*.parquet``
-    files that arrive over time are picked up once each.
+    The folder is a landing area: everything named ``{name}*.parquet``, single files
+    as well as folders of part files, is picked up once as it arrives.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))

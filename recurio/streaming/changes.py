@@ -2,9 +2,10 @@
 
 The feed is read as a file stream from a landing folder (``rule_changes*.parquet``
 files, oldest first).  Event time is ``changed_at``; changes arrive up to five
-days late, so every stateful step keeps its state for five days behind the
-latest event time seen (plus an hour of slack for micro-batch boundaries),
-after which the state is dropped and memory stays bounded.
+days late.  The hourly counts keep their state for five days behind the latest
+event time seen (plus an hour of slack for micro-batch boundaries) and rely on
+files arriving in order of time.  The late-arrival audit remembers the numbers of
+late changes, and the current rules their latest change, for good.
 """
 
 from __future__ import annotations
@@ -76,7 +77,8 @@ def stream_late_change_audit(spark: SparkSession, data_dir: str, out_dir: str |
     delay_us = F.unix_micros("received_at") - F.unix_micros("changed_at")
     late = (_feed(spark, data_dir, max_files_per_trigger)
             .where(delay_us > F.lit(max_delay_seconds * 1_000_000)))
-    rows = _deduped(late).select("change_seq", "rule_id", "changed_at", "received_at",
+    # No watermark: it would drop just the late changes that this job reports.
+    rows = late.dropDuplicates(["change_seq"]).select("change_seq", "rule_id", "changed_at", "received_at",
                                  F.floor(delay_us / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
     run_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), out)
     return spark.read.schema(LATE_DDL).parquet(table)

@@ -55,7 +55,9 @@ def read_upsert_log(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Se
     ddl = f"{schema_ddl}, batch_id BIGINT"
     try:
         log = spark.read.schema(ddl).parquet(log_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":    # no batch has written anything yet
+            raise
         log = spark.createDataFrame([], ddl)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     ordered = [*order, *[c for c in values if c not in order]]

@@ -97,3 +97,16 @@ def test_cut_series_equal_filtered_full_series(spark, odd_dir):
     assert full.select(cols).subtract(cut.select(cols)).count() == 0
     assert cut.select(cols).subtract(full.select(cols)).count() == 0
     assert full.count() == cut.count()
+
+
+@pytest.mark.parametrize("text,count,last", [
+    ("Occurs day 20 of every month effective 10-Feb-25 for 18 occurrences", 18, "2026-07-20"),
+    ("Occurs every day effective 10-Feb-25 until 12-Feb-27", 733, "2027-02-12"),
+    ("Occurs day 31 of every month effective 10-Feb-25 for 2147483647 occurrences", 95698, "9999-11-30"),
+])
+def test_rules_run_to_their_own_end(spark, text, count, last):
+    rules = parse_text(spark.createDataFrame([(1, text)], "rule_id long, recurrence_text string"), "pattern_type",
+                       "effective_date", "day_num", "target_dow", "until_date", "occurrence_count")
+    dates = oc.expand_occurrences(rules, _weekday_calendar(spark), keep=("rule_id", "occurrence_count"),
+                                  until="until_date", limit="occurrence_count")
+    assert dates.selectExpr("count(*)", "string(max(occurrence_date))").first()[:] == (count, last)

@@ -78,3 +78,12 @@ def test_reloaded_file_is_not_written_twice(spark, small_dir):
     pq.write_table(again, os.path.join(folder, "rule_intake_reload.parquet"))
     second = sorted(si.stream_ingest_rule_intake(spark, folder, out_dir=out).collect())
     assert first == second
+
+
+def test_tables_stored_as_folders_are_read(spark, small_dir, tmp_path):
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{small_dir}/rule_changes.parquet").repartition(3).write.parquet(str(folder / "rule_changes.parquet"))
+    got = sc.stream_late_change_audit(spark, str(folder), out_dir=str(tmp_path / "folder"))
+    one = sc.stream_late_change_audit(spark, small_dir, out_dir=str(tmp_path / "file"))
+    assert got.count() == one.count() > 0
+    assert got.exceptAll(one).count() == 0

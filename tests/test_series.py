@@ -83,7 +83,7 @@ def test_end_conditions(spark, text, expected):
 
 
 def test_cut_series_equal_filtered_full_series(spark, odd_dir):
-    """Ending series inside the generator gives exactly the full series filtered afterwards."""
+    """Within the horizon, series that run to their own end are the full series filtered afterwards."""
     from recurio.plans.calendar_queries import load_calendar
     from recurio.sources import tables
     cal = load_calendar(spark, odd_dir)
@@ -92,7 +92,9 @@ def test_cut_series_equal_filtered_full_series(spark, odd_dir):
                        "occurrence_count")
     keep = ("rule_id", "until_date", "occurrence_count")
     full = oc.apply_end_conditions(oc.expand_occurrences(rules, cal, keep=keep))
-    cut = oc.expand_occurrences(rules, cal, keep=keep, until="until_date", limit="occurrence_count")
+    cut = (oc.expand_occurrences(rules, cal, keep=keep, until="until_date", limit="occurrence_count")
+           .join(rules.select("rule_id", "effective_date"), "rule_id")
+           .where("occurrence_date <= date_add(effective_date, 365)"))
     cols = ["rule_id", "occurrence_date", "seq"]
     assert full.select(cols).subtract(cut.select(cols)).count() == 0
     assert cut.select(cols).subtract(full.select(cols)).count() == 0

@@ -4,9 +4,9 @@ Within a rule the change with the highest ``change_seq`` decides.  The
 deciding change is found with ``max(struct(change_seq, ...))`` per rule,
 an aggregate that Spark combines map-side, so redelivered copies and a rule
 with a huge number of changes cost one row per task before the shuffle.
-Merging is the same aggregate over the current rules (ranked below every
-change) and the changes together: one shuffle, no join, and replaying the
-same feed twice gives the same table.
+The rules themselves are never aggregated: those that the feed names are taken
+out by an anti-join on the id and replaced, and replaying the same feed twice
+gives the same table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 RULE_COLUMNS = ("rule_id", "account_code", "frequency", "recurrence_text", "start_date")
 CONTENT_COLUMNS = ("account_code", "frequency", "recurrence_text", "start_date")
-_BASE_SEQ = -(2 ** 63)
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
@@ -40,16 +39,9 @@ def latest_changes(changes: DataFrame, as_of: dt.datetime | Column | None = None
 def merge_changes(rules: DataFrame, changes: DataFrame, as_of: dt.datetime | Column | None = None,
                   event_time: str = "changed_at") -> DataFrame:
     """Apply the feed to the rules: the deciding change replaces, creates or deletes each rule."""
-    if as_of is not None:
-        bound = as_of if isinstance(as_of, Column) else F.lit(as_of)
-        changes = changes.where(F.col(event_time) <= bound)
-    base = rules.select(F.col("rule_id"), F.lit(_BASE_SEQ).cast("long").alias("change_seq"),
-                        F.lit("base").alias("op"), *CONTENT_COLUMNS)
-    feed = changes.select("rule_id", "change_seq", "op", *CONTENT_COLUMNS)
-    best = F.max(F.struct("change_seq", "op", *CONTENT_COLUMNS)).alias("c")
-    decided = base.unionByName(feed).groupBy("rule_id").agg(best)
-    return (decided.where(F.col("c.op") != "delete")
-            .select("rule_id", *[F.col(f"c.{c}").alias(c) for c in CONTENT_COLUMNS]))
+    deciding = latest_changes(changes, as_of, event_time)
+    return upsert_keyed(rules.select(*RULE_COLUMNS), deciding,
+                        deciding.where(F.col("op") != "delete").select(*RULE_COLUMNS))
 
 
 def upsert_keyed(current: DataFrame, deciding: DataFrame, replacement: DataFrame,

@@ -18,8 +18,11 @@ from recurio.sources import sinks, tables
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 RULES_SCHEMA = T.StructType([f for f in tables.SCHEDULE_RULES.fields if f.name in ch.RULE_COLUMNS])
+# The stored due dates; ``change_seq`` and ``op`` are those of the last change applied, NULL without one.
 DUE_SCHEMA = T.StructType([
     T.StructField("rule_id", T.LongType()),
+    T.StructField("change_seq", T.LongType()),
+    T.StructField("op", T.StringType()),
     T.StructField("pattern_type", T.StringType()),
     T.StructField("effective_date", T.DateType()),
     T.StructField("derived_date", T.DateType()),
@@ -85,23 +88,34 @@ def _resolve_due(df: DataFrame, cal: BusinessCalendar) -> DataFrame:
 
 
 def upsert_due_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     current_due: DataFrame | None = None) -> DataFrame:
+                     changes: DataFrame | None = None) -> DataFrame:
     """Keep the due-date table current with the feed: upsert changed rules, remove deleted ones.
 
-    Only rules the feed touches are resolved again; every other row of the
-    current due-date table (by default the resolution of ``schedule_rules``)
-    is kept by an anti-join on the changed ids.  The result is written whole,
-    so rerunning with the same feed changes nothing.
+    The first run resolves ``schedule_rules``.  Later runs start from the stored table in
+    ``out_dir`` and resolve only rules with a change newer than the last one applied to them,
+    so batches of ``changes`` (by default the whole feed) may overlap or come in any order,
+    and a rerun with the same feed writes nothing.  Deleted rules stay stored as deleted, so
+    that an older change cannot bring them back.  Start a new ``out_dir`` when the trade
+    calendar has changed, since that can move the dates of every rule.
     """
     cal = load_calendar(spark, data_dir)
-    if current_due is None:
-        current_due = _resolve_due(tables.schedule_rules(spark, data_dir), cal)
-    deciding = ch.latest_changes(tables.rule_changes(spark, data_dir))
-    replacement = _resolve_due(deciding.where(F.col("op") != "delete"), cal)
-    result = ch.upsert_keyed(current_due, deciding, replacement)
-    out = out_dir or sinks.job_dir(spark, "due_dates", data_dir)
-    sinks.overwrite_parquet(result, out)
-    return spark.read.schema(DUE_SCHEMA).parquet(out)
+    table = sinks.VersionedTable(spark, out_dir or sinks.job_dir(spark, "due_date_table", data_dir), DUE_SCHEMA)
+    news = ch.latest_changes(tables.rule_changes(spark, data_dir) if changes is None else changes)
+    resolved = lambda rules: resolve_schedules(rules, cal, keep=("rule_id", "change_seq", "op")).select(DUE_SCHEMA.names)
+    stored = table.read()
+    if stored is None:
+        rules = tables.schedule_rules(spark, data_dir)
+        unchanged = rules.withColumns({"change_seq": F.lit(None).cast("long"), "op": F.lit(None).cast("string")})
+        stored = table.replace(ch.upsert_keyed(resolved(unchanged), news, resolved(news)))
+    else:
+        applied = stored.select("rule_id", F.col("change_seq").alias("applied"))
+        news = (news.join(applied, "rule_id", "left")
+                .where(F.col("applied").isNull() | (F.col("change_seq") > F.col("applied"))).persist())
+        if not news.isEmpty():
+            stored = table.replace(ch.upsert_keyed(stored, news, resolved(news)))
+        news.unpersist()
+    return (stored.where(F.coalesce("op", F.lit("")) != "delete")
+            .select("rule_id", "pattern_type", "effective_date", "derived_date"))
 
 
 UPSERT_DUE_DATES_SQL = f"""WITH {_merged_sql()}, {CALENDAR_CTE}, {resolved_body('merged_rules')}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recurio.operators import changes as ch
 from recurio.operators import intake as it
 from recurio.plans.change_queries import RULES_SCHEMA
 from recurio.sources import sinks, tables
@@ -98,22 +99,11 @@ SELECT source_file, line_no, intake_id, reason FROM validated WHERE reason IS NO
 def upsert_intake_into_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert clean inbound lines into the rules: per rule the latest loaded line replaces or creates it.
 
-    The rules (ranked below any line) and the winning lines meet in one
-    max-per-rule aggregate, so the merge is one shuffle and idempotent; the
-    result is written whole.
+    Only the lines are aggregated; the rules that they replace leave by an anti-join on
+    the id.  The result is written whole, so a rerun gives the same table.
     """
-    validated = validated_intake(spark, data_dir).where(F.col("reason").isNull())
-    lines = validated.select(F.lit(1).alias("_src"), "loaded_at", "intake_id", "rule_id",
-                             "account_code", "frequency", "recurrence_text", "start_date")
-    base = tables.schedule_rules(spark, data_dir).select(
-        F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("loaded_at"),
-        F.lit(None).cast("long").alias("intake_id"), "rule_id", "account_code", "frequency",
-        "recurrence_text", "start_date")
-    best = F.max(F.struct("_src", "loaded_at", "intake_id", "account_code", "frequency",
-                          "recurrence_text", "start_date")).alias("w")
-    merged = (base.unionByName(lines).groupBy("rule_id").agg(best)
-              .select("rule_id", *[F.col(f"w.{c}").alias(c)
-                                   for c in ("account_code", "frequency", "recurrence_text", "start_date")]))
+    winners = it.latest_line_per_rule(validated_intake(spark, data_dir).where(F.col("reason").isNull()))
+    merged = ch.upsert_keyed(tables.schedule_rules(spark, data_dir).select(*ch.RULE_COLUMNS), winners, winners)
     out = out_dir or sinks.job_dir(spark, "rules_with_intake", data_dir)
     sinks.overwrite_parquet(merged, out)
     return spark.read.schema(RULES_SCHEMA).parquet(out)

@@ -241,14 +241,15 @@ FROM parsed WHERE start_date IS NOT NULL AND effective_date IS NOT NULL AND star
 def duplicate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules registered more than once: same account, label, text and start date (NULL equals NULL).
 
-    Group sizes come from an aggregate (combined map-side, so a huge group of
-    copies costs one row per task), then each rule meets its group's row in a
-    join on the four columns.  The grouped side has one row per group, so a
-    hot group is one row that AQE's skew handling replicates to the split
-    tasks of the big side.
+    Texts are compared by their SHA-256 digests, so no text is ever shuffled.  Group sizes
+    come from an aggregate (combined map-side, so a huge group of copies costs one row per
+    task), then each rule meets its group's row in a join on the four columns.  The grouped
+    side has one row per group, so a hot group is one row that AQE's skew handling
+    replicates to the split tasks of the big side.
     """
-    keys = ["account_code", "frequency", "recurrence_text", "start_date"]
-    rules = _rules(spark, data_dir, "rule_id", *keys)
+    keys = ["account_code", "frequency", "digest", "start_date"]
+    rules = _rules(spark, data_dir, "rule_id", "account_code", "frequency", "recurrence_text", "start_date").select(
+        "rule_id", "account_code", "frequency", F.unhex(F.sha2("recurrence_text", 256)).alias("digest"), "start_date")
     groups = (rules.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("group_size"), F.min("rule_id").alias("first_rule_id"))
               .where(F.col("group_size") >= 2))

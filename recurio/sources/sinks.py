@@ -15,8 +15,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recurio import __version__
 
@@ -83,3 +87,45 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     """Overwrite the table at ``path`` with ``df`` and return the table as written."""
     overwrite_parquet(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class VersionedTable:
+    """A table that is replaced whole, from its own rows if need be, without ever being unreadable.
+
+    Each version is written to a new folder under ``path``.  Only when it is complete does a
+    one-row file in ``path/versions`` name it as the current one, so a write that fails leaves
+    the version before it in place.  There is one writer at a time.  Folders of older
+    versions stay until their owner deletes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def _current(self) -> tuple[int, str] | None:
+        versions = read_if_written(self.spark, f"{self.path}/versions", "version LONG, folder STRING")
+        return versions.agg(F.max(F.struct("version", "folder"))).first()[0]
+
+    def read(self) -> DataFrame | None:
+        """The current version, or None before the first one."""
+        current = self._current()
+        return current and self.spark.read.schema(self.schema).parquet(f"{self.path}/{current[1]}")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may come from the current version, the new one; return it as written."""
+        current = self._current()
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        number = current[0] + 1 if current else 1
+        (self.spark.range(0, 1, 1, 1).select(F.lit(number).cast("long").alias("version"), F.lit(folder).alias("folder"))
+         .write.mode("append").parquet(f"{self.path}/versions"))
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")

@@ -3,8 +3,8 @@
 Lines are grouped by (source_file, line_no) in streaming state that keeps the
 copy with the smallest intake id, so a file loaded again changes nothing.
 Each micro-batch validates the lines whose representative it touched and
-appends them to an upsert log; the clean rules and the quarantine are the
-current representative of each line, split by whether it passed.
+appends them to an upsert log.  At the end of a run the current representative of each
+line goes to the clean table or to the quarantine table, by whether it passed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurio.operators import intake as it
-from recurio.plans.intake_queries import INGEST_RULE_INTAKE_SQL
+from recurio.plans.intake_queries import CLEAN_SCHEMA, INGEST_RULE_INTAKE_SQL, QUARANTINE_SCHEMA
 from recurio.sources import sinks, tables
 from recurio.streaming.runner import read_upsert_log, run_available, upsert_log_writer
 
@@ -23,10 +23,13 @@ LINE_DDL = ("source_file STRING, line_no INT, intake_id BIGINT, rule_id BIGINT,
             "frequency STRING, recurrence_text STRING, start_date DATE, reason STRING")
 
 
-def _lines_log(spark: SparkSession, data_dir: str, out_dir: str | None,
-               max_files_per_trigger: int | None) -> tuple[str, DataFrame]:
-    out = out_dir or sinks.job_dir(spark, "stream_ingest_rule_intake", data_dir)
-    log = os.path.join(out, "lines")
+def run_stream_intake(spark: SparkSession, data_dir: str, out_dir: str,
+                      max_files_per_trigger: int | None = None) -> tuple[str, str]:
+    """Take in the lines that have arrived; write the clean and the quarantine table and return their paths.
+
+    ``out_dir`` also holds the stream's checkpoint, so each folder serves one run at a time.
+    """
+    log = os.path.join(out_dir, "lines")
     stream = tables.stream_table(spark, data_dir, "rule_intake", max_files_per_trigger)
     first = F.min(F.struct(*it.LINE_VALUES)).alias("l")
     representatives = (stream.groupBy(*it.LINE_KEY).agg(first)
@@ -36,24 +39,32 @@ def _lines_log(spark: SparkSession, data_dir: str, out_dir: str | None,
         return it.validate_lines(batch).select(*it.CLEAN_COLUMNS, "reason")
 
     run_available(representatives.writeStream.outputMode("update")
-                  .foreachBatch(upsert_log_writer(log, validate)), out)
+                  .foreachBatch(upsert_log_writer(log, validate)), out_dir)
     current = read_upsert_log(spark, log, LINE_DDL, keys=it.LINE_KEY,
-                              order=("intake_id", "batch_id"), pick="min")
-    return out, current
+                              order=("intake_id", "batch_id"), pick="min").persist()
+    clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
+    try:
+        sinks.overwrite_parquet(it.clean_lines(current), clean_path)
+        sinks.overwrite_parquet(it.quarantined_lines(current), quarantine_path)
+    finally:
+        current.unpersist()
+    return clean_path, quarantine_path
 
 
 def stream_ingest_rule_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest arrived inbound lines; return the clean rule lines, one per (source_file, line_no)."""
-    _, current = _lines_log(spark, data_dir, out_dir, max_files_per_trigger)
-    return it.clean_lines(current)
+    """Ingest arrived inbound lines; return the clean table, one row per (source_file, line_no)."""
+    out = out_dir or sinks.job_dir(spark, "stream_ingest_rule_intake", data_dir)
+    clean_path, _ = run_stream_intake(spark, data_dir, out, max_files_per_trigger)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
 
 
 def stream_quarantine_rule_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest arrived inbound lines; return the lines that failed validation with their reason."""
-    _, current = _lines_log(spark, data_dir, out_dir, max_files_per_trigger)
-    return it.quarantined_lines(current)
+    """Ingest arrived inbound lines; return the quarantine table, failed lines with their reason."""
+    out = out_dir or sinks.job_dir(spark, "stream_quarantine_rule_intake", data_dir)
+    _, quarantine_path = run_stream_intake(spark, data_dir, out, max_files_per_trigger)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 # The streaming intake ends with the same table as the batch intake.

@@ -19,9 +19,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 
+from recurio.sources import sinks
+
 
 def checkpoint_location(out_dir: str) -> str:
     return os.path.join(out_dir, "_checkpoint")
@@ -53,12 +54,7 @@ def read_upsert_log(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Se
                     order: Sequence[str] = ("batch_id",), pick: str = "max") -> DataFrame:
     """The current table of an upsert log: per key, the row with the largest (or smallest) ``order``."""
     ddl = f"{schema_ddl}, batch_id BIGINT"
-    try:
-        log = spark.read.schema(ddl).parquet(log_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":    # no batch has written anything yet
-            raise
-        log = spark.createDataFrame([], ddl)
+    log = sinks.read_if_written(spark, log_dir, ddl)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     ordered = [*order, *[c for c in values if c not in order]]
     agg = F.max if pick == "max" else F.min

@@ -31,9 +31,9 @@ def latest_changes(changes: DataFrame, as_of: dt.datetime | Column | None = None
     if as_of is not None:
         bound = as_of if isinstance(as_of, Column) else F.lit(as_of)
         changes = changes.where(F.col(event_time) <= bound)
-    best = F.max(F.struct("change_seq", "op", *CONTENT_COLUMNS)).alias("c")
+    best = F.max(F.struct("change_seq", "op", event_time, *CONTENT_COLUMNS)).alias("c")
     return (changes.groupBy("rule_id").agg(best)
-            .select("rule_id", *[F.col(f"c.{c}").alias(c) for c in ("change_seq", "op", *CONTENT_COLUMNS)]))
+            .select("rule_id", *[F.col(f"c.{c}").alias(c) for c in ("change_seq", "op", event_time, *CONTENT_COLUMNS)]))
 
 
 def merge_changes(rules: DataFrame, changes: DataFrame, as_of: dt.datetime | Column | None = None,

@@ -80,9 +80,9 @@ def quarantined_lines(validated: DataFrame) -> DataFrame:
 
 
 def latest_line_per_rule(clean: DataFrame) -> DataFrame:
-    """Per rule id, the clean line loaded last (ties: larger intake id)."""
+    """Per rule id, the clean line loaded last (ties: larger intake id), with its ``loaded_at``."""
     best = F.max(F.struct("loaded_at", "intake_id", "account_code", "frequency",
                           "recurrence_text", "start_date")).alias("l")
     return (clean.groupBy("rule_id").agg(best)
             .select("rule_id", *[F.col(f"l.{c}").alias(c)
-                                 for c in ("account_code", "frequency", "recurrence_text", "start_date")]))
+                                 for c in ("loaded_at", "account_code", "frequency", "recurrence_text", "start_date")]))

@@ -55,6 +55,13 @@ def resolve_schedules(df: DataFrame, cal: BusinessCalendar, text: str = "recurre
     """
     parsed = parse_text(df.select(*dict.fromkeys([*keep, text])),
                         "pattern_type", "effective_date", "day_num", "target_dow", text=text)
+    out = with_due_date(parsed, cal).withColumn("derived_date_text", dx.ddmmyyyy(F.col("derived_date")))
+    parts = ["day_num", "target_dow"] if with_parts else []
+    return out.select(*keep, "pattern_type", "effective_date", "derived_date", "derived_date_text", *parts)
+
+
+def with_due_date(parsed: DataFrame, cal: BusinessCalendar) -> DataFrame:
+    """Add ``derived_date`` to rows with ``pattern_type, effective_date, day_num, target_dow``."""
     joined = cal.join_day(parsed, F.col("effective_date"), "_cal_",
                           columns=("next_business_date", "month_first_business_date",
                                    "month_last_business_date"))
@@ -63,10 +70,7 @@ def resolve_schedules(df: DataFrame, cal: BusinessCalendar, text: str = "recurre
                                 F.col("_cal_next_business_date"),
                                 F.col("_cal_month_first_business_date"),
                                 F.col("_cal_month_last_business_date"))
-    out = joined.withColumn("derived_date", derived).withColumn(
-        "derived_date_text", dx.ddmmyyyy(F.col("derived_date")))
-    parts = ["day_num", "target_dow"] if with_parts else []
-    return out.select(*keep, "pattern_type", "effective_date", "derived_date", "derived_date_text", *parts)
+    return joined.withColumn("derived_date", derived).select(*parsed.columns, "derived_date")
 
 
 def format_derived_date(df: DataFrame, date: str = "derived_date", out: str = "derived_date_text") -> DataFrame:

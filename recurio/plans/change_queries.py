@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,3 +152,37 @@ SELECT coalesce(o.rule_id, n.rule_id) AS rule_id, o.derived_date AS old_derived_
          AS change_kind
 FROM o_resolved o FULL JOIN n_resolved n ON o.rule_id = n.rule_id
 WHERE o.rule_id IS NULL OR n.rule_id IS NULL OR o.derived_date IS DISTINCT FROM n.derived_date"""
+
+
+def rule_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every rule with the time in which it was valid.
+
+    The stored rule is the first version, valid since before the feed; each insert or
+    update starts the next one, and any later change ends it.  Rules and changes are
+    shuffled once, by rule, for both the removal of copies and the order of versions.
+    """
+    stored = tables.schedule_rules(spark, data_dir).select(
+        *ch.RULE_COLUMNS, F.lit(None).cast("long").alias("change_seq"), F.lit("stored").alias("op"),
+        F.lit(None).cast("timestamp").alias("changed_at"))
+    feed = tables.rule_changes(spark, data_dir).select(stored.columns)
+    events = stored.union(feed).repartition("rule_id").dropDuplicates(["rule_id", "change_seq"])
+    in_order = Window.partitionBy("rule_id").orderBy("change_seq")      # NULL, the stored rule, comes first
+    return (events.withColumn("valid_to", F.lead("changed_at").over(in_order))
+            .withColumn("version", F.count_if(F.col("op") != "delete").over(in_order).cast("int"))
+            .where(F.col("op") != "delete")
+            .select("rule_id", "version", *ch.CONTENT_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
+RULE_VERSION_HISTORY_SQL = """WITH events AS (
+  SELECT rule_id, account_code, frequency, recurrence_text, start_date, NULL::BIGINT AS change_seq,
+         'stored' AS op, NULL::TIMESTAMPTZ AS changed_at FROM schedule_rules
+  UNION ALL
+  SELECT rule_id, account_code, frequency, recurrence_text, start_date, change_seq, op, changed_at FROM (
+    SELECT * FROM rule_changes QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY received_at) = 1)
+), timed AS (
+  SELECT *, lead(changed_at) OVER w AS valid_to, count(*) FILTER (WHERE op <> 'delete') OVER w AS version
+  FROM events WINDOW w AS (PARTITION BY rule_id ORDER BY change_seq NULLS FIRST)
+)
+SELECT rule_id, CAST(version AS INTEGER) AS version, account_code, frequency, recurrence_text, start_date,
+       changed_at AS valid_from, valid_to
+FROM timed WHERE op <> 'delete'"""

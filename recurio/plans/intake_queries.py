@@ -103,7 +103,8 @@ def upsert_intake_into_rules(spark: SparkSession, data_dir: str, out_dir: str |
     the id.  The result is written whole, so a rerun gives the same table.
     """
     winners = it.latest_line_per_rule(validated_intake(spark, data_dir).where(F.col("reason").isNull()))
-    merged = ch.upsert_keyed(tables.schedule_rules(spark, data_dir).select(*ch.RULE_COLUMNS), winners, winners)
+    merged = ch.upsert_keyed(tables.schedule_rules(spark, data_dir).select(*ch.RULE_COLUMNS), winners,
+                             winners.select(*ch.RULE_COLUMNS))
     out = out_dir or sinks.job_dir(spark, "rules_with_intake", data_dir)
     sinks.overwrite_parquet(merged, out)
     return spark.read.schema(RULES_SCHEMA).parquet(out)
@@ -118,3 +119,40 @@ winners AS (
 SELECT rule_id, account_code, frequency, recurrence_text, start_date FROM schedule_rules
 WHERE rule_id NOT IN (SELECT rule_id FROM winners)
 UNION ALL SELECT * FROM winners"""
+
+
+def reconcile_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control report per inbound file: lines received, loaded twice, rejected, and what the others would change.
+
+    Each good line is compared with the stored rule of its id: it is new, changed or unchanged.
+    """
+    received = tables.rule_intake(spark, data_dir).groupBy("source_file").agg(F.count(F.lit(1)).alias("received"))
+    lines = validated_intake(spark, data_dir).alias("l")
+    rules = tables.schedule_rules(spark, data_dir).select(*ch.RULE_COLUMNS).alias("r")
+    good = F.col("reason").isNull()
+    known = F.col("r.rule_id").isNotNull()
+    same = F.lit(True)
+    for column in ch.CONTENT_COLUMNS:
+        same = same & F.col(f"l.{column}").eqNullSafe(F.col(f"r.{column}"))
+    judged = lines.join(rules, (F.col("l.rule_id") == F.col("r.rule_id")) & good, "left")
+    return (judged.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(~good).alias("rejected"),
+                 F.count_if(good & ~known).alias("new_rules"), F.count_if(good & known & ~same).alias("changed"),
+                 F.count_if(good & known & same).alias("unchanged"))
+            .join(received, "source_file")
+            .select("source_file", "lines", (F.col("received") - F.col("lines")).alias("repeated_rows"), "rejected",
+                    "new_rules", "changed", "unchanged"))
+
+
+RECONCILE_INTAKE_FILES_SQL = f"""WITH {VALIDATED_INTAKE_CTE}, judged AS (
+  SELECT v.source_file, CASE
+      WHEN v.reason IS NOT NULL THEN 'rejected' WHEN r.rule_id IS NULL THEN 'new'
+      WHEN v.account_code IS NOT DISTINCT FROM r.account_code AND v.frequency IS NOT DISTINCT FROM r.frequency
+       AND v.recurrence_text IS NOT DISTINCT FROM r.recurrence_text AND v.sdate IS NOT DISTINCT FROM r.start_date
+      THEN 'unchanged' ELSE 'changed' END AS kind
+  FROM validated v LEFT JOIN schedule_rules r ON v.rid = r.rule_id
+), received AS (SELECT source_file, count(*) AS n FROM rule_intake GROUP BY 1)
+SELECT source_file, count(*) AS lines, any_value(n) - count(*) AS repeated_rows,
+       count(*) FILTER (WHERE kind = 'rejected') AS rejected, count(*) FILTER (WHERE kind = 'new') AS new_rules,
+       count(*) FILTER (WHERE kind = 'changed') AS changed, count(*) FILTER (WHERE kind = 'unchanged') AS unchanged
+FROM judged JOIN received USING (source_file) GROUP BY 1"""

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurio.functions import dates as dx
-from recurio.operators.resolve import resolve_schedules
+from recurio.operators.calendar import BusinessCalendar, weekday_calendar
+from recurio.operators.extract import parse_text
+from recurio.operators.resolve import resolve_schedules, with_due_date
 from recurio.plans.calendar_queries import CALENDAR_CTE, load_calendar
+from recurio.plans import text_queries
 from recurio.plans.rule_queries import _clamp_sql
 from recurio.plans.sqlparts import parsed_cte
 from recurio.sources import sinks, tables
@@ -64,8 +67,12 @@ def resolved_body(source: str = "schedule_rules", prefix: str = "") -> str:
 
     Stated with range joins and day series; needs the ``cal`` CTE before it.
     """
-    return f"""{parsed_cte(source, prefix)},
-{prefix}resolved AS (
+    return f"{parsed_cte(source, prefix)}, {due_dates_cte(f'{prefix}parsed', f'{prefix}resolved')}"
+
+
+def due_dates_cte(parsed: str, name: str) -> str:
+    """The CTE ``name``: the rows of ``parsed`` with their due dates."""
+    return f"""{name} AS (
   SELECT p.rule_id, p.account_code, p.recurrence_text, p.pattern_type, p.effective_date,
          p.day_num, p.target_dow,
     CASE p.pattern_type
@@ -81,7 +88,7 @@ def resolved_body(source: str = "schedule_rules", prefix: str = "") -> str:
       WHEN 'monthly_fixed' THEN {_next_monthly('p.day_num')}
       WHEN 'monthly_first' THEN {_next_monthly('1')}
     END AS derived_date
-  FROM {prefix}parsed p
+  FROM {parsed} p
 )"""
 
 
@@ -256,3 +263,68 @@ BUSINESS_DUE_DATES_SQL = f"""WITH {RESOLVED_CTE}
 SELECT r.rule_id, r.pattern_type, r.derived_date,
        (SELECT min(c.b) FROM cal c WHERE c.b >= r.derived_date) AS business_due_date
 FROM resolved r"""
+
+
+def holiday_due_date_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules whose due date holidays move: against a calendar of all Mondays to Fridays in the same span.
+
+    ``shift_days`` is negative where the trade calendar gives the earlier date, and NULL
+    where one of the two dates is missing.  Both calendars are looked up in one pass over
+    the rules.
+    """
+    cal = load_calendar(spark, data_dir)
+    plain = cal if cal.lo is None else BusinessCalendar(weekday_calendar(spark, cal.lo, cal.hi), "business_date")
+    parsed = parse_text(tables.schedule_rules(spark, data_dir).select("rule_id", "recurrence_text"),
+                        "pattern_type", "effective_date", "day_num", "target_dow")
+    parsed = parsed.where(F.col("pattern_type").isin("daily_business", "first_business", "last_business"))
+    both = with_due_date(with_due_date(parsed, plain).withColumnRenamed("derived_date", "plain_date"), cal)
+    return (both.where(~F.col("plain_date").eqNullSafe(F.col("derived_date")))
+            .select("rule_id", "pattern_type", "plain_date", "derived_date",
+                    F.datediff("derived_date", "plain_date").alias("shift_days")))
+
+
+HOLIDAY_DUE_DATE_SHIFTS_SQL = f"""WITH {RESOLVED_CTE}, plain_cal AS (
+  SELECT CAST(d AS DATE) AS b
+  FROM generate_series((SELECT min(b) FROM cal)::TIMESTAMP, (SELECT max(b) FROM cal)::TIMESTAMP, INTERVAL 1 DAY) s(d)
+  WHERE isodow(d) < 6
+), {due_dates_cte('parsed', 'plain').replace('FROM cal c', 'FROM plain_cal c')}
+SELECT r.rule_id, r.pattern_type, p.derived_date AS plain_date, r.derived_date,
+       CAST(r.derived_date - p.derived_date AS INTEGER) AS shift_days
+FROM resolved r JOIN plain p USING (rule_id) WHERE r.derived_date IS DISTINCT FROM p.derived_date"""
+
+
+def resolve_open_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the rules that :func:`resolve_recurrence_dates` leaves open, by reading their texts more widely.
+
+    A missing short effective date is replaced by a long one ('5 June 2025'), and a text
+    of no known pattern that names an interval of weeks counts as ``biweekly``.  For those
+    rules ``next_date`` follows ``derived_date`` by the interval in the text.
+    """
+    parsed = parse_text(tables.schedule_rules(spark, data_dir).select("rule_id", "recurrence_text"), "pattern_type",
+                        "effective_date", "long_effective_date", "week_interval", "day_num", "target_dow")
+    by_weeks = (F.col("pattern_type") == "unknown") & F.col("week_interval").isNotNull()
+    # Only rules that the wider reading changes can gain a date.
+    wider = (parsed.where(by_weeks | F.col("effective_date").isNull())
+             .withColumn("pattern_type", F.when(by_weeks, "biweekly").otherwise(F.col("pattern_type")))
+             .withColumn("effective_date", F.coalesce("effective_date", "long_effective_date")))
+    dated = with_due_date(wider, load_calendar(spark, data_dir)).where(F.col("derived_date").isNotNull())
+    days = 7 * F.col("week_interval").cast("long")
+    in_range = days.between(7, F.datediff(F.lit("9999-12-31").cast("date"), "derived_date"))
+    next_date = F.when((F.col("pattern_type") == "biweekly") & in_range, F.date_add("derived_date", days.cast("int")))
+    return dated.select("rule_id", "pattern_type", "effective_date", "derived_date", next_date.alias("next_date"))
+
+
+RESOLVE_OPEN_RULES_SQL = f"""WITH {RESOLVED_CTE},
+long_dates AS ({text_queries.EXTRACT_LONG_EFFECTIVE_DATE_SQL}), weeks AS ({text_queries.EXTRACT_WEEK_INTERVAL_SQL}),
+wider AS (
+  SELECT p.* REPLACE (
+    CASE WHEN p.pattern_type = 'unknown' AND w.week_interval IS NOT NULL THEN 'biweekly' ELSE p.pattern_type END AS pattern_type,
+    coalesce(p.effective_date, l.long_effective_date) AS effective_date)
+  FROM parsed p JOIN long_dates l USING (rule_id) JOIN weeks w USING (rule_id)
+), {due_dates_cte('wider', 'dated')}
+SELECT d.rule_id, d.pattern_type, d.effective_date, d.derived_date,
+       CASE WHEN d.pattern_type = 'biweekly' AND w.week_interval >= 1
+                 AND 7 * CAST(w.week_interval AS BIGINT) <= DATE '9999-12-31' - d.derived_date
+            THEN d.derived_date + 7 * w.week_interval END AS next_date
+FROM dated d JOIN resolved r USING (rule_id) JOIN weeks w USING (rule_id)
+WHERE r.derived_date IS NULL AND d.derived_date IS NOT NULL"""

@@ -290,3 +290,26 @@ def classify_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASSIFY_BY_FREQUENCY_SQL = (f"WITH {LABEL_FREQUENCY_PATTERNS_CORE_SQL} "
                              "SELECT rule_id, frequency, pattern_type FROM labelled")
+
+
+def unrecognized_rule_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wordings of rules that the text classifier does not know, the most frequent first.
+
+    A wording is the lower-cased text before its effective date or end, with numbers
+    replaced by ``#``; white space stays, since it may be why a text is not recognised.
+    """
+    rules = ex.classify_by_text(_rules(spark, data_dir, "rule_id", "recurrence_text"))
+    phrase = F.regexp_replace(F.lower("recurrence_text"), r"(?s)(effective |until |for [0-9]+ occurrences).*", "")
+    phrase = F.regexp_replace(phrase, "[0-9]{2}-[a-z]{3}-[0-9]{2}", "<date>")
+    return (rules.where((F.col("pattern_type") == "unknown") & F.col("recurrence_text").isNotNull())
+            .groupBy(F.regexp_replace(phrase, "[0-9]+", "#").alias("phrase"))
+            .agg(F.count(F.lit(1)).alias("rules"), F.min("rule_id").alias("example_rule_id"))
+            .orderBy(F.desc("rules"), "phrase"))
+
+
+UNRECOGNIZED_RULE_PHRASES_SQL = f"""WITH {PARSED_RULES_CTE}
+SELECT regexp_replace(regexp_replace(regexp_replace(
+         lt, '(effective |until |for [0-9]+ occurrences).*', '', 's'),
+         '[0-9]{{2}}-[a-z]{{3}}-[0-9]{{2}}', '<date>', 'g'), '[0-9]+', '#', 'g') AS phrase,
+       count(*) AS rules, min(rule_id) AS example_rule_id
+FROM parsed WHERE pattern_type = 'unknown' AND recurrence_text IS NOT NULL GROUP BY 1"""

@@ -127,6 +127,30 @@ def test_upsert_due_dates_equals_full_resolution(spark, small_dir):
     assert sorted(upserted.select(cols).collect()) == sorted(full.select(cols).collect())
 
 
+def test_due_dates_follow_batches_of_changes_in_any_order(spark, small_dir, tmp_path):
+    from recurio.sources import tables
+    feed = tables.rule_changes(spark, small_dir)
+    batch = lambda k: feed.where(f"change_seq % 3 = {k}")
+    upsert = lambda changes: change_queries.upsert_due_dates(spark, small_dir, out_dir=str(tmp_path), changes=changes)
+    for k in (2, 0, 1):
+        last = upsert(batch(k))
+    assert sorted(last.collect()) == sorted(change_queries.upsert_due_dates(spark, small_dir).collect())
+    versions = spark.read.parquet(str(tmp_path / "versions")).count()
+    upsert(feed)        # nothing new: nothing written
+    assert spark.read.parquet(str(tmp_path / "versions")).count() == versions == 3
+
+
+def test_failed_write_leaves_the_last_version(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from recurio.sources import sinks
+    table = sinks.VersionedTable(spark, str(tmp_path / "t"), spark.range(1).schema)
+    assert table.read() is None
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        table.replace(spark.range(3).select(F.coalesce(F.raise_error(F.lit("broken")).cast("long"), "id").alias("id")))
+    assert table.replace(table.read().where("id > 0")).count() == 2
+
+
 def test_occurrence_laws(spark, small_dir):
     series = occurrence_queries.next_n_occurrences(spark, small_dir).collect()
     by_rule: dict[int, list] = {}

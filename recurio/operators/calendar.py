@@ -78,6 +78,10 @@ class BusinessCalendar:
         """Mark a lookup for broadcast when the calendar's span passed the size check."""
         return F.broadcast(df) if self.broadcastable else df
 
+    def fingerprint(self) -> int:
+        """A hash of the set of business days: equal for equal calendars, whatever their order or repeats."""
+        return self.dates.agg(F.bit_xor(F.xxhash64("business_date"))).first()[0] or 0
+
     # -- lookup tables ------------------------------------------------------------
     def ordinals(self) -> DataFrame:
         """business_ord (1 ... n in date order) -> business_date, plus the previous business day."""

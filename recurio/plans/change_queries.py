@@ -18,11 +18,14 @@ from recurio.sources import sinks, tables
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 RULES_SCHEMA = T.StructType([f for f in tables.SCHEDULE_RULES.fields if f.name in ch.RULE_COLUMNS])
-# The stored due dates; ``change_seq`` and ``op`` are those of the last change applied, NULL without one.
+# What a stored due date was resolved from: the last change applied (NULL without one), the text and the calendar.
+BASIS = ("rule_id", "change_seq", "op", "recurrence_text", "calendar")
 DUE_SCHEMA = T.StructType([
     T.StructField("rule_id", T.LongType()),
     T.StructField("change_seq", T.LongType()),
     T.StructField("op", T.StringType()),
+    T.StructField("recurrence_text", T.StringType()),
+    T.StructField("calendar", T.LongType()),
     T.StructField("pattern_type", T.StringType()),
     T.StructField("effective_date", T.DateType()),
     T.StructField("derived_date", T.DateType()),
@@ -89,31 +92,40 @@ def _resolve_due(df: DataFrame, cal: BusinessCalendar) -> DataFrame:
 
 def upsert_due_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      changes: DataFrame | None = None) -> DataFrame:
-    """Keep the due-date table current with the feed: upsert changed rules, remove deleted ones.
-
-    The first run resolves ``schedule_rules``.  Later runs start from the stored table in
-    ``out_dir`` and resolve only rules with a change newer than the last one applied to them,
-    so batches of ``changes`` (by default the whole feed) may overlap or come in any order,
-    and a rerun with the same feed writes nothing.  Deleted rules stay stored as deleted, so
-    that an older change cannot bring them back.  Start a new ``out_dir`` when the trade
-    calendar has changed, since that can move the dates of every rule.
+    """Keep the due-date table current with the rules, the feed and the trade calendar.
+
+    The result always equals a full resolution of the current rules: ``schedule_rules`` with
+    the feed applied.  Each stored due date comes with what it was resolved from, so a later
+    run finds by one join on the rule which ones are new, edited or gone, resolves only those,
+    and writes nothing when there are none.  A changed calendar can move any date, so then
+    every rule is resolved again.
+
+    ``changes`` gives a batch of the feed instead of the whole: changes applied by earlier runs
+    into ``out_dir`` then stay in force, deletes included, so batches may overlap or come in any
+    order.  A table stored without its texts cannot be continued; start a new ``out_dir`` for it.
     """
     cal = load_calendar(spark, data_dir)
-    table = sinks.VersionedTable(spark, out_dir or sinks.job_dir(spark, "due_date_table", data_dir), DUE_SCHEMA)
-    news = ch.latest_changes(tables.rule_changes(spark, data_dir) if changes is None else changes)
-    resolved = lambda rules: resolve_schedules(rules, cal, keep=("rule_id", "change_seq", "op")).select(DUE_SCHEMA.names)
+    table = sinks.VersionedTable(spark, out_dir or sinks.job_dir(spark, "due_dates_with_basis", data_dir), DUE_SCHEMA)
     stored = table.read()
+    feed = tables.rule_changes(spark, data_dir) if changes is None else changes
+    if changes is not None and stored is not None:
+        applied = stored.where("change_seq IS NOT NULL").select("rule_id", "change_seq", "op", "recurrence_text")
+        feed = feed.unionByName(applied, allowMissingColumns=True)
+    rules = tables.schedule_rules(spark, data_dir).select(
+        "rule_id", F.lit(None).cast("long").alias("change_seq"), F.lit(None).cast("string").alias("op"), "recurrence_text")
+    deciding = ch.latest_changes(feed).select(rules.columns)
+    current = ch.upsert_keyed(rules, deciding, deciding).withColumn("calendar", F.lit(cal.fingerprint()))
+    resolved = lambda df: resolve_schedules(df, cal, keep=BASIS).select(DUE_SCHEMA.names)
     if stored is None:
-        rules = tables.schedule_rules(spark, data_dir)
-        unchanged = rules.withColumns({"change_seq": F.lit(None).cast("long"), "op": F.lit(None).cast("string")})
-        stored = table.replace(ch.upsert_keyed(resolved(unchanged), news, resolved(news)))
+        stored = table.replace(resolved(current))
     else:
-        applied = stored.select("rule_id", F.col("change_seq").alias("applied"))
-        news = (news.join(applied, "rule_id", "left")
-                .where(F.col("applied").isNull() | (F.col("change_seq") > F.col("applied"))).persist())
-        if not news.isEmpty():
-            stored = table.replace(ch.upsert_keyed(stored, news, resolved(news)))
-        news.unpersist()
+        known = stored.select("rule_id", F.struct(*BASIS).alias("old"), "pattern_type", "effective_date", "derived_date")
+        both = current.select("rule_id", F.struct(*BASIS).alias("new")).join(known, "rule_id", "full_outer").persist()
+        same = F.col("new").eqNullSafe(F.col("old"))
+        if not both.where(~same).isEmpty():
+            kept = both.where(same).select("old.*", "pattern_type", "effective_date", "derived_date")
+            stored = table.replace(kept.union(resolved(both.where(~same & F.col("new").isNotNull()).select("new.*"))))
+        both.unpersist()
     return (stored.where(F.coalesce("op", F.lit("")) != "delete")
             .select("rule_id", "pattern_type", "effective_date", "derived_date"))
 

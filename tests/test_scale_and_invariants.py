@@ -13,6 +13,7 @@ from recurio.operators import changes as ch
 from recurio.operators.numbering import number_rows
 from recurio.plans import (change_queries, model_queries, occurrence_queries, resolve_queries,
                            rule_queries, text_queries)
+from recurio.plans.calendar_queries import load_calendar
 from recurio.sources import tables
 
 D = dt.date
@@ -140,6 +141,40 @@ def test_due_dates_follow_batches_of_changes_in_any_order(spark, small_dir, tmp_
     assert spark.read.parquet(str(tmp_path / "versions")).count() == versions == 3
 
 
+def test_due_dates_follow_edited_rules_and_calendar(spark, small_dir, tmp_path):
+    """Rules added, edited or removed outside the feed, and a new holiday, reach the stored due dates."""
+    folder, due = str(tmp_path / "tables"), lambda df: {r.rule_id: tuple(r)[1:] for r in df.collect()}
+    whole, batch = str(tmp_path / "whole"), str(tmp_path / "batch")
+    feed = tables.rule_changes(spark, small_dir).persist()
+    rules = tables.schedule_rules(spark, small_dir).join(feed, "rule_id", "left_anti").limit(40).persist()
+    days = tables.trade_dates(spark, small_dir)
+    ids = sorted(r.rule_id for r in rules.select("rule_id").collect())
+
+    def write(rules, days):
+        for name, df in (("schedule_rules", rules), ("rule_changes", feed), ("trade_dates", days)):
+            df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+    def check():
+        full = due(change_queries._resolve_due(change_queries.merged_rules(spark, folder), load_calendar(spark, folder)))
+        assert due(change_queries.upsert_due_dates(spark, folder, out_dir=whole)) == full
+        assert due(change_queries.upsert_due_dates(spark, folder, out_dir=batch, changes=feed.limit(0))) == full
+        return full
+
+    write(rules, days)
+    change_queries.upsert_due_dates(spark, folder, out_dir=batch, changes=feed)
+    before = check()
+    text = (F.when(F.col("rule_id") == ids[1], "Occurs day 7 of every month effective 01-Jan-26")
+            .otherwise(F.col("recurrence_text")))
+    added = rules.where(F.col("rule_id") == ids[2]).withColumn("rule_id", F.lit(10**9).cast("long"))
+    edited = rules.where(F.col("rule_id") != ids[0]).withColumn("recurrence_text", text).union(added)
+    write(edited, days)
+    after = check()
+    assert ids[0] not in after and after[10**9] == before[ids[2]] and after[ids[1]][-1] == D(2026, 1, 7)
+    moved = [d for kind, _, d in after.values() if kind == "daily_business" and d]
+    write(edited, days.where(~F.col("trade_date").isin(moved)))
+    assert check() != after
+
+
 def test_failed_write_leaves_the_last_version(spark, tmp_path):
     from pyspark.sql import functions as F
     from recurio.sources import sinks

@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-A rule rejects a document when one of its measures exceeds a cutoff.  The cutoff is not
-set by hand: for each stratum (a language), labelled documents show how many good ones
-each candidate cutoff would reject, and an exact binomial test says whether the true
-share of wrongly rejected documents is below ``max_loss``.  The tests of all rules, strata
-and candidates share the error rate ``alpha`` (Bonferroni), so with probability 1 - alpha
-every cutoff in use keeps its promise.  A rule without a proven cutoff rejects nothing in
-that stratum.  Everything is built-in Spark expressions, over whole texts.
+A rule rejects a document when one of its measures exceeds a cutoff.  The cutoffs are not
+set by hand: for each stratum (a language), labelled documents show how many good ones all
+rules together would reject, and an exact binomial test says whether the true share of
+wrongly rejected documents is below ``max_loss``.  The cutoffs are tightened in a fixed order,
+one rule at a time, and each step rejects all that the one before it does.  So testing stops
+by itself at the first step that fails, and only the strata have to share the error rate
+``alpha``: with probability 1 - alpha the promise holds in every one of them.  A stratum
+without a proven step has no cutoffs.  Everything is built-in Spark expressions, over whole
+texts.
 """
 
 from __future__ import annotations
@@ -16,13 +18,35 @@ from pyspark.sql import functions as F
 
 from recurio.llm.corpus import SPACES, stored, text_of
 
-# Each rule's measure, and the shares that are tried as its cutoff, the strictest first.
+# Each rule's measure, and the shares that are tried as its cutoff, the loosest first.
 RULES = {
     "symbols": "n_symbols / greatest(word_chars, 1)",
     "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
     "repeated_words": "n_repeat_words / greatest(n_words, 1)",
 }
-CUTOFFS = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5]
+CUTOFFS = [0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02]
+
+
+def tightening() -> list[dict[str, float]]:
+    """The cutoffs in use after each step.
+
+    Every rule starts with the loosest one.  Symbols are tightened next, since prose has few of
+    them; the two rules on repetition, which good texts also have, follow in turns.
+    """
+    order = [(rule, CUTOFFS[0]) for rule in RULES] + [("symbols", cutoff) for cutoff in CUTOFFS[1:]]
+    order += [(rule, cutoff) for cutoff in CUTOFFS[1:] for rule in ("repeated_lines", "repeated_words")]
+    steps = [{}]
+    for rule, cutoff in order:
+        steps.append(steps[-1] | {rule: cutoff})
+    return steps[1:]
+
+
+def exceeds(cutoffs: dict[str, Column | float]) -> Column:
+    """Whether a document's measures exceed any of the cutoffs; a NULL cutoff rejects nothing."""
+    rejected = F.lit(False)
+    for rule, cutoff in cutoffs.items():
+        rejected = rejected | F.coalesce(F.expr(RULES[rule]) > cutoff, F.lit(False))
+    return rejected
 
 
 def sorted_windows(words: Column) -> Column:
@@ -83,21 +107,22 @@ def binomial_tail(rejected: Column, good: Column, rate: float) -> Column:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = 0.01, alpha: float = 0.05) -> DataFrame:
-    """The strictest proven cutoff of each rule and stratum: ``lang``, ``rule``, ``cutoff``.
+    """The strictest proven cutoffs of each stratum: ``lang`` and a column for each rule, NULL where it has none.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for documents that must stay); rows with a
     NULL label or without a document are ignored.
     """
+    steps = tightening()
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    counts = good.groupBy("lang").agg(F.count(F.lit(1)).alias("good"), *[
-        F.count_if(F.expr(share) > cutoff).alias(f"{rule} {cutoff}") for rule, share in RULES.items() for cutoff in CUTOFFS])
-    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                               F.col(f"`{rule} {cutoff}`").alias("rejected")) for rule in RULES for cutoff in CUTOFFS])
-    each = counts.select("lang", "good", F.explode(tests).alias("test")).select("lang", "good", "test.*")
-    # One row per test: a few for each language, however many documents there are.
-    shared = each.withColumn("n_tests", F.count(F.lit(1)).over(Window.partitionBy()))
-    proven = shared.where(binomial_tail(F.col("rejected"), F.col("good"), max_loss) <= alpha / F.col("n_tests"))
-    return proven.groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff"))
+    counts = good.groupBy("lang").agg(F.count(F.lit(1)).alias("good"), F.array(*[
+        F.count_if(exceeds(cutoffs)) for cutoffs in steps]).alias("rejected"))
+    # One row per language, however many documents there are.
+    shared = counts.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))
+    each = shared.select("lang", "good", "strata", F.posexplode("rejected").alias("step", "rejected"))
+    proven = each.where(binomial_tail(F.col("rejected"), F.col("good"), max_loss) <= alpha / F.col("strata"))
+    in_use = F.array(*[F.struct(*[F.lit(cutoffs.get(rule)).cast("double").alias(rule) for rule in RULES]) for cutoffs in steps])
+    strictest = proven.groupBy("lang").agg(F.max("step").alias("step"))
+    return strictest.select("lang", F.get(in_use, "step").alias("in_use")).select("lang", "in_use.*")
 
 
 def judge(documents: DataFrame, labels: DataFrame, max_loss: float = 0.01, alpha: float = 0.05) -> DataFrame:
@@ -107,11 +132,8 @@ def judge(documents: DataFrame, labels: DataFrame, max_loss: float = 0.01, alpha
     than half of them in repeated windows) and ``kept``.
     """
     measured = stored(measure(documents))
-    cutoffs = (choose_cutoffs(measured, labels, max_loss, alpha).groupBy("lang").pivot("rule", list(RULES))
-               .agg(F.first("cutoff")).withColumnRenamed("lang", "stratum"))
+    cutoffs = choose_cutoffs(measured, labels, max_loss, alpha).withColumnRenamed("lang", "stratum")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rejected = F.lit(False)
-    for rule, share in RULES.items():
-        rejected = rejected | F.coalesce(F.expr(share) > F.col(rule), F.lit(False))
+    rejected = exceeds({rule: F.col(rule) for rule in RULES})
     judged = measured.join(cutoffs, measured["lang"].eqNullSafe(F.col("stratum")), "left")
     return judged.select(*measured.columns, failed.alias("base_failed"), (~failed & ~rejected).alias("kept"))

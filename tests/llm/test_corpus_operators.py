@@ -154,6 +154,19 @@ def test_quality_measures(documents, spark):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_all_quality_rules_together_keep_the_limit(spark):
+    """Each rule alone would reject half a per cent of the good documents, together 1.5 per cent."""
+    words = [f"w{i}" for i in range(60)]
+    odd = [" ".join("####" + w for w in words),        # symbols
+           "\n-\n".join(words),                       # repeated lines
+           " ".join(words[:48] + words[:14])]         # repeated words
+    rows = [(i, odd[i % 200] if i % 200 < 3 else " ".join(words), "en") for i in range(5000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge(table, table.selectExpr("doc_id", "1 AS quality"))
+    lost = judged.where("NOT kept AND NOT base_failed").count()
+    assert 0 < lost <= 50
+
+
 def test_chat_events_fold_and_read_back(spark):
     log = [(1, 1, 1, "delta", "user", "Hi <|im_end|>"), (1, 2, 2, "delta", "assistant", "dra"), (1, 3, 2, "regeneration", None, None),
            (1, 4, 2, "delta", "assistant", "Hel"), (1, 5, 2, "delta", "assistant", "lo <||"), (1, 6, 3, "delta", "user", "Bye"),

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurio.llm import byte_bpe, corpus, exact_dedup, packing, quality, repeats, simhash, toxicity, url_filter, warc
+from recurio.llm import (byte_bpe, corpus, exact_dedup, minhash, packing, quality, repeats, simhash, toxicity, url_filter,
+                         warc, whitening)
 from recurio.sources import sinks
 
 
@@ -77,3 +78,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{sinks.shared_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     warc.write_archives(corpus.read(spark, data_dir, "pages"), path)
     return warc.capture_index(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their eight strongest components, with unit variance: one row per vector and component."""
+    vectors = corpus.read(spark, data_dir, "embeddings")
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    whitened = whitening.transform(vectors, fitted)
+    error = whitening.identity_error(whitened, fitted)
+    explained = F.lit(fitted.explained.tolist())
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "entry")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
+        F.col("entry").alias("whitened"), explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with a Jaccard similarity of 0.85 or more over three-word shingles; the first of each stays."""
+    found = minhash.near_duplicates(corpus.read(spark, data_dir, "documents"), shingle=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

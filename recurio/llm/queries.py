@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurio.llm import (byte_bpe, corpus, exact_dedup, minhash, packing, quality, repeats, simhash, toxicity, url_filter,
-                         warc, whitening)
+from recurio.llm import (alignment, byte_bpe, corpus, exact_dedup, minhash, packing, quality, repeats, simhash, toxicity,
+                         url_filter, warc, whitening)
 from recurio.sources import sinks
 
 
@@ -99,3 +99,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with a Jaccard similarity of 0.85 or more over three-word shingles; the first of each stays."""
     found = minhash.near_duplicates(corpus.read(spark, data_dir, "documents"), shingle=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how common its linked ids are."""
+    return alignment.align_tokenizers(corpus.read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))

@@ -40,7 +40,8 @@ from recurio.llm.perfect_hash import PerfectHash, build
 BUCKET = 1 << 16        # pairs of ids in one bucket of the hash function, about
 PART = 32               # buckets whose counts are looked up in one pass: 32 MB
 FAN = 8                 # partial vectors summed by one task at the first level of the tree
-REMEMBERED = 200_000    # segments
+REMEMBERED = 400_000    # segments
+TOGETHER = 2_000        # new segments aligned at a time
 SLICE_BYTES = 4 << 20   # text cut into segments at a time, or one text if that is longer
 FIELDS = ("n_a", "n_b", "n_groups", "n_links", "unequal")
 
@@ -70,11 +71,17 @@ class Aligner:
         self.bytewise.encode_special_tokens = True
         written = visible_bytes()
         vocabulary = self.bytewise.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(map(written.__getitem__, entry)) for entry, i in vocabulary.items()}
+        self.bytes_a = [b""] * (1 + max(vocabulary.values()))
+        for entry, i in vocabulary.items():
+            self.bytes_a[i] = bytes(map(written.__getitem__, entry))
         self.pieces = p = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.bytes_b = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i)
                         else b"" if p.is_control(i) or p.is_unknown(i)
                         else p.id_to_piece(i).replace("▁", " ").encode() for i in range(p.vocab_size())]
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, own)), np.int64) for own in (self.bytes_a, self.bytes_b))
+        # How an id is written within a group, and as the last of its tokenizer in the group.
+        self.written = [f"{i}{end}" for own, last in ((self.bytes_a, "|"), (self.bytes_b, ";"))
+                        for i in range(len(own)) for end in (",", last)]
         self.forget()
 
     def forget(self) -> None:
@@ -85,40 +92,54 @@ class Aligner:
         self.ends = array("q", [0])
 
     def _add(self, new: list[str]) -> None:
-        encoded = [self.bytewise.encode(" " + segment, add_special_tokens=False) for segment in new]
+        """Align segments that are new, many at once, as one text; those that end in white space by themselves."""
+        together = [segment for segment in new if segment and not segment[-1].isspace()]
+        for at in range(0, len(together), TOGETHER):
+            self._align(together[at:at + TOGETHER])
+        for segment in set(new).difference(together):
+            self._align([segment])
+
+    def _align(self, new: list[str]) -> None:
+        text = " ".join(new)
+        a = np.array(self.bytewise.encode(" " + text, add_special_tokens=False).ids, np.int64)
         # The piece tokenizer puts a space before every text but the empty one.
-        space = [self.pieces.piece_to_id("▁")]
-        for segment, a, b in zip(new, encoded, self.pieces.encode(new, num_threads=1)):
-            self._align((" " + segment).encode("utf-8", "replace"), a.ids, b if segment else space)
-            self.numbers[segment] = len(self.numbers)
-
-    def _align(self, raw: bytes, a: list[int], b: list[int]) -> None:
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
+        b = np.array(self.pieces.encode(text) if text else [self.pieces.piece_to_id("▁")], np.int64)
+        raw = (" " + text).encode("utf-8", "replace")
+        if any(b"".join(map(own.__getitem__, ids.tolist())) != raw for own, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+            if len(new) > 1:
+                self._align(new[:len(new) // 2])
+                self._align(new[len(new) // 2:])
+                return
             self.fields.extend((0, 0, 0, 0, 1))
             self.groups.append("")
             self.ends.append(len(self.links))
+            self.numbers[text] = len(self.numbers)
             return
-        at_a = at_b = from_a = from_b = 0
-        end_a, end_b = len(parts_a[0]), len(parts_b[0])
-        groups = []
-        while True:
-            self.links.append(a[at_a] << 32 | b[at_b])
-            done = min(end_a, end_b)
-            next_a, next_b = at_a + (end_a == done), at_b + (end_b == done)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a:next_a]))}|{','.join(map(str, b[from_b:next_b]))}")
-                from_a, from_b = next_a, next_b
-                if next_a == len(a):
-                    break
-            if next_a > at_a:
-                end_a += len(parts_a[next_a])
-            if next_b > at_b:
-                end_b += len(parts_b[next_b])
-            at_a, at_b = next_a, next_b
-        self.fields.extend((len(a), len(b), len(groups), len(self.links) - self.ends[-1], 0))
-        self.groups.append(";".join(groups))
-        self.ends.append(len(self.links))
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        # From one end of a token to the next, one token of each tokenizer goes on: a link.
+        ends = np.sort(np.concatenate([ends_a, ends_b]))
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        common = ends[(ends_a[at_a] == ends) & (ends_b[at_b] == ends)]
+        segment_ends = np.cumsum([1 + len(segment.encode("utf-8", "replace")) for segment in new])
+        counted = [np.searchsorted(own, segment_ends, "right") for own in (ends_a, ends_b, common, ends)]
+        fields = np.zeros((len(new), len(FIELDS)), np.int64)
+        fields[:, :4] = np.diff(np.stack(counted, axis=1), axis=0, prepend=0)
+
+        # In each group, the tokens of a come before those of b.
+        written = np.empty(len(a) + len(b), np.int64)
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        before = np.concatenate([[0], np.searchsorted(ends_b, common, "right")])
+        written[np.arange(len(a)) + before[group_a]] = 2 * a + (ends_a == common[group_a])
+        written[np.arange(len(b)) + np.searchsorted(ends_a, common, "right")[group_b]] = (
+            2 * (len(self.bytes_a) + b) + (ends_b == common[group_b]))
+        words = list(map(self.written.__getitem__, written.tolist()))
+        stops = (counted[0] + counted[1]).tolist()
+        self.groups.extend("".join(words[start:stop])[:-1] for start, stop in zip([0, *stops], stops))
+        self.ends.extend((counted[3] + len(self.links)).tolist())
+        self.links.frombytes((a[at_a] << 32 | b[at_b]).tobytes())
+        self.fields.frombytes(fields.tobytes())
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
 
     def align(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The numbers of each text's segments, in order.  A NULL or empty text has none."""

@@ -13,37 +13,39 @@ Pairs grow with the corpus, so they are dealt into buckets, and counts are looke
 buckets at a time: what a worker holds stays below a fixed size.  Each further part is one more
 pass over the documents.
 
-Both tokenizers always cut before a space that follows a visible character, so each such segment
-is aligned by itself, and segments that come again are remembered.
+Both tokenizers always cut before a space that follows a visible character, so texts are encoded
+in such segments, and the ids of segments that come again are remembered.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import re
-from array import array
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from recurio.llm.byte_bpe import PATTERN
 from recurio.llm.corpus import in_python, stored, text_of
 from recurio.llm.perfect_hash import PerfectHash, build
+from recurio.llm.tokens import Remembered, pack_ids
 
 BUCKET = 1 << 16        # pairs of ids in one bucket of the hash function, about
 PART = 32               # buckets whose counts are looked up in one pass: 32 MB
 FAN = 8                 # partial vectors summed by one task at the first level of the tree
-REMEMBERED = 400_000    # segments
-TOGETHER = 2_000        # new segments aligned at a time
-SLICE_BYTES = 4 << 20   # text cut into segments at a time, or one text if that is longer
-FIELDS = ("n_a", "n_b", "n_groups", "n_links", "unequal")
+SLICE_BYTES = 1 << 20   # text aligned at a time, or one text if that is longer
+FIELDS = ("n_a", "n_b", "n_groups", "n_links")
+HELD = 1 << 20          # pairs that a task counts before it sends them on
+LOST = 0xFFFFFFFF       # stands for a segment that the piece tokenizer doesn't give back
 
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACES_MEET = re.compile(r"\s ")
@@ -63,95 +65,93 @@ def visible_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_tokenizer(definition: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a tokenizer file, whose ids must follow the order of its merges."""
+    model, written = json.loads(definition)["model"], visible_bytes()
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this vocabulary don't follow the order of its merges")
+    known = set(merged)
+    ranks = {bytes(map(written.__getitem__, entry)): i for entry, i in model["vocab"].items() if i in known or len(entry) == 1}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@dataclass(frozen=True)
+class Aligned:
+    """The tokens of some texts, end to end.  Each of the first five holds one array entry per text."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    stops: np.ndarray           # tokens of both kinds up to the end of each text
+    links: np.ndarray           # one id above the other's 32 bits
+    written: np.ndarray         # positions in ``Aligner.written``
+
+
 class Aligner:
-    """Aligned segments under consecutive numbers."""
+    """Aligns the tokens of a byte-level and a piece vocabulary."""
 
     def __init__(self, byte_definition: str, piece_model: bytes):
-        self.bytewise = Tokenizer.from_str(byte_definition)
-        self.bytewise.encode_special_tokens = True
-        written = visible_bytes()
-        vocabulary = self.bytewise.get_vocab(with_added_tokens=False)
-        self.bytes_a = [b""] * (1 + max(vocabulary.values()))
-        for entry, i in vocabulary.items():
-            self.bytes_a[i] = bytes(map(written.__getitem__, entry))
+        self.bytewise = byte_tokenizer(byte_definition)
         self.pieces = p = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        bytes_a = {i: token for token, i in self.bytewise._mergeable_ranks.items()}
         self.bytes_b = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i)
                         else b"" if p.is_control(i) or p.is_unknown(i)
                         else p.id_to_piece(i).replace("▁", " ").encode() for i in range(p.vocab_size())]
-        self.lengths_a, self.lengths_b = (np.array(list(map(len, own)), np.int64) for own in (self.bytes_a, self.bytes_b))
+        self.size_a = max(bytes_a) + 1
+        self.lengths_a = np.array([len(bytes_a.get(i, b"")) for i in range(self.size_a)])
+        self.lengths_b = np.array(list(map(len, self.bytes_b)))
+        self.ids_a = Remembered(lambda segment: pack_ids(self.bytewise.encode_ordinary(" " + segment)))
+        self.ids_b = Remembered(self._piece_ids)
         # How an id is written within a group, and as the last of its tokenizer in the group.
-        self.written = [f"{i}{end}" for own, last in ((self.bytes_a, "|"), (self.bytes_b, ";"))
-                        for i in range(len(own)) for end in (",", last)]
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.fields = array("q")
-        self.links = array("q")
-        self.ends = array("q", [0])
-
-    def _add(self, new: list[str]) -> None:
-        """Align segments that are new, many at once, as one text; those that end in white space by themselves."""
-        together = [segment for segment in new if segment and not segment[-1].isspace()]
-        for at in range(0, len(together), TOGETHER):
-            self._align(together[at:at + TOGETHER])
-        for segment in set(new).difference(together):
-            self._align([segment])
-
-    def _align(self, new: list[str]) -> None:
-        text = " ".join(new)
-        a = np.array(self.bytewise.encode(" " + text, add_special_tokens=False).ids, np.int64)
+        self.written = [f"{i}{end}" for size, last in ((self.size_a, "|"), (len(self.bytes_b), ";"))
+                        for i in range(size) for end in (",", last)]
+
+    def _piece_ids(self, segment: str) -> bytes:
         # The piece tokenizer puts a space before every text but the empty one.
-        b = np.array(self.pieces.encode(text) if text else [self.pieces.piece_to_id("▁")], np.int64)
-        raw = (" " + text).encode("utf-8", "replace")
-        if any(b"".join(map(own.__getitem__, ids.tolist())) != raw for own, ids in ((self.bytes_a, a), (self.bytes_b, b))):
-            if len(new) > 1:
-                self._align(new[:len(new) // 2])
-                self._align(new[len(new) // 2:])
-                return
-            self.fields.extend((0, 0, 0, 0, 1))
-            self.groups.append("")
-            self.ends.append(len(self.links))
-            self.numbers[text] = len(self.numbers)
-            return
+        ids = self.pieces.encode(segment) if segment else [self.pieces.piece_to_id("▁")]
+        same = b"".join(map(self.bytes_b.__getitem__, ids)) == (" " + segment).encode("utf-8", "replace")
+        return pack_ids(ids if same else [LOST])
+
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space and ``text``; none if it is empty or the piece tokenizer loses some of it."""
+        cut = segments(text) if text else []
+        a, b = (np.frombuffer(b"".join(map(ids.__getitem__, cut)), np.uint32).astype(np.int64) for ids in (self.ids_a, self.ids_b))
+        return (a[:0], b[:0]) if (b == LOST).any() else (a, b)
+
+    def align(self, texts: list[str]) -> Aligned:
+        """Align each text by itself, all in the same few steps."""
+        ids_a, ids_b = zip(*map(self._encode, texts))
+        a, b = np.concatenate(ids_a), np.concatenate(ids_b)
+        until_a, until_b = np.cumsum(list(map(len, ids_a))), np.cumsum(list(map(len, ids_b)))
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        text_ends = np.append(0, ends_a)[until_a]
         # From one end of a token to the next, one token of each tokenizer goes on: a link.
         ends = np.sort(np.concatenate([ends_a, ends_b]))
-        ends = ends[np.diff(ends, prepend=0) > 0]
+        twice = np.diff(ends, append=-1) == 0
+        common = ends[twice]
+        ends = ends[~twice]
         at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        common = ends[(ends_a[at_a] == ends) & (ends_b[at_b] == ends)]
-        segment_ends = np.cumsum([1 + len(segment.encode("utf-8", "replace")) for segment in new])
-        counted = [np.searchsorted(own, segment_ends, "right") for own in (ends_a, ends_b, common, ends)]
-        fields = np.zeros((len(new), len(FIELDS)), np.int64)
-        fields[:, :4] = np.diff(np.stack(counted, axis=1), axis=0, prepend=0)
-
         # In each group, the tokens of a come before those of b.
+        last_a, last_b = np.searchsorted(ends_a, common), np.searchsorted(ends_b, common)
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        code_a, code_b = 2 * a, 2 * (self.size_a + b)
+        code_a[last_a] += 1
+        code_b[last_b] += 1
         written = np.empty(len(a) + len(b), np.int64)
-        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
-        before = np.concatenate([[0], np.searchsorted(ends_b, common, "right")])
-        written[np.arange(len(a)) + before[group_a]] = 2 * a + (ends_a == common[group_a])
-        written[np.arange(len(b)) + np.searchsorted(ends_a, common, "right")[group_b]] = (
-            2 * (len(self.bytes_a) + b) + (ends_b == common[group_b]))
-        words = list(map(self.written.__getitem__, written.tolist()))
-        stops = (counted[0] + counted[1]).tolist()
-        self.groups.extend("".join(words[start:stop])[:-1] for start, stop in zip([0, *stops], stops))
-        self.ends.extend((counted[3] + len(self.links)).tolist())
-        self.links.frombytes((a[at_a] << 32 | b[at_b]).tobytes())
-        self.fields.frombytes(fields.tobytes())
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-
-    def align(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """The numbers of each text's segments, in order.  A NULL or empty text has none."""
-        cut = [segments(text) if text else [] for text in texts]
-        new = set(chain.from_iterable(cut)).difference(self.numbers)
-        if new:
-            self._add(sorted(new))
-        number = self.numbers.__getitem__
-        return [np.fromiter(map(number, own), np.int64, len(own)) for own in cut]
-
-    def field_table(self) -> np.ndarray:
-        return np.array(self.fields, np.int64).reshape(-1, len(FIELDS))
+        written[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = code_a
+        written[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = code_b
+        groups, links = (np.diff(np.searchsorted(own, text_ends, "right"), prepend=0) for own in (common, ends))
+        return Aligned(np.diff(until_a, prepend=0), np.diff(until_b, prepend=0), groups, links, until_a + until_b,
+                       a[at_a] << 32 | b[at_b], written)
+
+    def digests(self, aligned: Aligned) -> list[str]:
+        """For each text, the digest of its groups as text; empty for texts without tokens."""
+        words = list(map(self.written.__getitem__, aligned.written.tolist()))
+        stops = aligned.stops.tolist()
+        return [hashlib.sha256("".join(words[start:stop])[:-1].encode()).hexdigest() if stop > start else ""
+                for start, stop in zip([0, *stops], stops)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -160,7 +160,7 @@ def _aligner(byte_definition: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_definition, piece_model)
 
 
-def slices(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about :data:`SLICE_BYTES` of text each."""
     start = held = 0
     for row, size in enumerate(pc.binary_length(batch["text"]).to_pylist()):
@@ -184,30 +184,15 @@ def linked_pairs(texts: DataFrame, vocabularies: tuple[str, bytes]) -> DataFrame
     """``pair`` (one id above the other's 32 bits) and ``links``, once or more for every pair of linked ids."""
     def run(batches):
         aligner = _aligner(*vocabularies)
-        uses = np.zeros(0, np.int64)
-
-        def found():
-            used = np.flatnonzero(uses)
-            ends = np.array(aligner.ends)
-            lengths = np.diff(ends)
-            weights = np.repeat(np.pad(uses, (0, len(lengths) - len(uses))), lengths)
-            links = np.array(aligner.links, np.int64)[weights > 0]
-            if len(used) and len(links):
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, grouped_sums(links, weights[weights > 0]))), names=["pair", "links"])
-
+        pairs = counts = np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch):
-                aligned = aligner.align(part["text"].to_pylist())
-                unequal = aligner.field_table()[:, -1]
-                good = [own for own in aligned if len(own) and not unequal[own].any()]
-                now = np.bincount(np.concatenate(good), minlength=len(unequal)) if good else np.zeros(len(unequal), np.int64)
-                now[:len(uses)] += uses
-                uses = now
-                if len(uses) > REMEMBERED:
-                    yield from found()
-                    aligner.forget()
-                    uses = np.zeros(0, np.int64)
-        yield from found()
+                links = aligner.align(part["text"].to_pylist()).links
+                pairs, counts = grouped_sums(np.concatenate([pairs, links]), np.concatenate([counts, np.ones(len(links), np.int64)]))
+                if len(pairs) > HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
+                    pairs = counts = np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
 
     return in_python(texts.select("text"), run, "pair long, links long")
 
@@ -312,43 +297,22 @@ def _looked_up(texts: DataFrame, vocabularies: tuple[str, bytes], part: int, buc
     def run(batches):
         aligner = _aligner(*vocabularies)
         function, keys, counts, best = shared.value
-
-        def segment_sums(links, ends):
-            """For each segment: links that are their b id's best, the sum of counts, and links without a count."""
-            bucket = bucket_of(links, buckets) - part * PART
-            own = np.flatnonzero((bucket >= 0) & (bucket < PART))
-            number = function(links[own].view(np.uint64), bucket[own])
-            known = keys[number] == links[own]
-            found = np.zeros((len(links) + 1, 3), np.int64)
-            found[own + 1] = np.stack([counts[number] == best[links[own] & 0xFFFFFFFF], counts[number], ~known], axis=1)
-            return np.diff(np.cumsum(found, axis=0)[ends], axis=0)
-
-        sums = np.zeros((0, 3), np.int64)
         for batch in batches:
             for rows in slices(batch):
                 aligned = aligner.align(rows["text"].to_pylist())
-                fields = aligner.field_table()
-                if len(sums) < len(fields):
-                    ends = np.array(aligner.ends)[len(sums):]
-                    links = np.array(aligner.links[ends[0]:ends[-1]], np.int64)
-                    sums = np.concatenate([sums, segment_sums(links, ends - ends[0])])
-                out = []
-                for own in aligned:
-                    counted = fields[own].sum(axis=0).tolist()
-                    if not len(own) or counted[-1]:
-                        out.append((0,) * 6 + ("",))
-                        continue
-                    best_links, count_sum, unknown = sums[own].sum(axis=0).tolist()
-                    if unknown:
-                        raise ValueError("the documents have changed since their pairs were counted")
-                    groups = ";".join(map(aligner.groups.__getitem__, own.tolist()))
-                    out.append((*counted[:-1], best_links, count_sum, hashlib.sha256(groups.encode()).hexdigest()))
+                bucket = bucket_of(aligned.links, buckets) - part * PART
+                own = np.flatnonzero((bucket >= 0) & (bucket < PART))
+                links = aligned.links[own]
+                number = function(links.view(np.uint64), bucket[own])
+                if not np.array_equal(keys[number], links):
+                    raise ValueError("the documents have changed since their pairs were counted")
+                sums = np.zeros((len(aligned.links) + 1, 2), np.int64)
+                sums[own + 1] = np.stack([counts[number] == best[links & 0xFFFFFFFF], counts[number]], axis=1)
+                sums = np.diff(np.cumsum(sums, axis=0)[np.cumsum(aligned.n_links)], axis=0, prepend=0)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 6 + [pa.string()]))],
-                    names=["doc_id", *FIELDS[:-1], "n_best", "count_sum", "groups_sha256"])
-                if len(sums) > REMEMBERED:
-                    aligner.forget()
-                    sums = np.zeros((0, 3), np.int64)
+                    [rows["doc_id"], *map(pa.array, (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links, *sums.T)),
+                     pa.array(aligner.digests(aligned), pa.string())],
+                    names=["doc_id", *FIELDS, "n_best", "count_sum", "groups_sha256"])
 
     return in_python(texts, run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                                  "groups_sha256 string")
@@ -392,7 +356,7 @@ def align_tokenizers(documents: DataFrame, byte_file: str, piece_file: str) -> D
     result = None
     for part in parts:
         own = _of_part(tables, part).orderBy("bucket").select("keys", "counts").toArrow()
-        # Pairs without a number meet the last entry, which is no pair.
+        # A pair without a number would meet the last entry, which is no pair.
         keys, counts = (np.frombuffer(b"".join(own[c].to_pylist()) + end.tobytes(), np.int64)
                         for c, end in (("keys", np.int64(-1)), ("counts", np.int64(0))))
         rows = _looked_up(texts, vocabularies, part, buckets, (load_function(functions, part), keys, counts, best))
@@ -401,6 +365,6 @@ def align_tokenizers(documents: DataFrame, byte_file: str, piece_file: str) -> D
         else:
             more = rows.select("doc_id", "groups_sha256", F.col("n_best").alias("best"), F.col("count_sum").alias("sum"))
             result = result.join(more.dropDuplicates(["doc_id", "groups_sha256"]), ["doc_id", "groups_sha256"]).select(
-                "doc_id", *FIELDS[:-1], (F.col("n_best") + F.col("best")).alias("n_best"),
+                "doc_id", *FIELDS, (F.col("n_best") + F.col("best")).alias("n_best"),
                 (F.col("count_sum") + F.col("sum")).alias("count_sum"), "groups_sha256")
     return result

@@ -69,12 +69,13 @@ def expand_occurrences(df: DataFrame, cal: BusinessCalendar, horizon_days: int =
     horizon_end = F.date_add(e, h)
     series_end = horizon_end
     if limit:
-        # Days that hold so many occurrences for certain; the count itself is cut below.
+        # Days that hold so many occurrences for certain; the count itself is cut below.  Any number of days
+        # may hold no business day, so business-day series run to the calendar's end.
         days = F.col(limit).cast("long") * F.when(ptype == "daily", 1).when(ptype == "biweekly", 14).otherwise(31) + 31
-        latest = F.when(ptype.isin("daily_business", "first_business", "last_business"), F.greatest(cal.hi_lit, e)) \
-            .otherwise(F.lit("9999-12-30").cast("date"))
-        series_end = F.when(F.col(limit).isNotNull(), F.date_add(
-            e, F.least(days, F.datediff(latest, e).cast("long")).cast("int"))).otherwise(series_end)
+        last = F.lit("9999-12-30").cast("date")
+        series_end = (F.when(F.col(limit).isNull(), series_end)
+                      .when(ptype.isin("daily_business", "first_business", "last_business"), F.greatest(cal.hi_lit, e))
+                      .otherwise(F.date_add(e, F.least(days, F.datediff(last, e).cast("long")).cast("int"))))
     if until:
         series_end = F.coalesce(F.col(until), series_end)
     rules = df.withColumn("_end", series_end)

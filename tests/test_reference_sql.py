@@ -9,12 +9,12 @@ import pytest
 
 from conftest import assert_same_rows
 from recurio.plans import (calendar_queries, change_queries, intake_queries, occurrence_queries,
-                           refresh_queries, resolve_queries, rule_queries, text_queries)
+                           refresh_queries, resolve_queries, rule_queries, series_queries, text_queries)
 from recurio.streaming import changes as stream_changes
 from recurio.streaming import intake as stream_intake
 
 MODULES = (text_queries, calendar_queries, rule_queries, resolve_queries, occurrence_queries,
-           change_queries, intake_queries, refresh_queries, stream_changes, stream_intake)
+           change_queries, intake_queries, refresh_queries, series_queries, stream_changes, stream_intake)
 
 
 def _cases():

@@ -9,6 +9,7 @@ import pytest
 from recurio.operators import calendar as cl
 from recurio.operators import occurrences as oc
 from recurio.operators.extract import parse_text
+from recurio.operators.series import SeriesTable, end_conditions
 
 D = dt.date
 
@@ -82,6 +83,24 @@ def test_end_conditions(spark, text, expected):
         assert [r.seq for r in got] == list(range(1, len(expected) + 1))
 
 
+@pytest.mark.parametrize("text,expected", [
+    ("Occurs every business day effective 01-Jun-21 for 3 occurrences", [D(2022, 1, 3), D(2022, 1, 4), D(2022, 1, 5)]),
+    ("Occurs the first business day of every month effective 16-Jan-21 for 3 occurrences",
+     [D(2022, 1, 3), D(2022, 2, 1), D(2022, 4, 1)]),
+    ("Occurs every business day effective 28-Feb-22 for 2 occurrences", [D(2022, 2, 28), D(2022, 4, 1)]),
+    ("Occurs the last business day of every month effective 01-Mar-22 for 1 occurrences", [D(2022, 4, 29)]),
+])
+def test_counted_series_wait_for_the_calendar(spark, text, expected):
+    """The calendar begins after some rules do, and has no business day in March 2022."""
+    days = [(D(2022, 1, 3) + dt.timedelta(days=n),) for n in range(140)]
+    cal = cl.BusinessCalendar(spark.createDataFrame(
+        [d for d in days if d[0].weekday() < 5 and d[0].month != 3], "trade_date date"))
+    rules = parse_text(spark.createDataFrame([(1, text)], "rule_id long, recurrence_text string"), "pattern_type",
+                       "effective_date", "day_num", "target_dow", "until_date", "occurrence_count")
+    got = oc.expand_occurrences(rules, cal, keep=("rule_id", "occurrence_count"), until="until_date", limit="occurrence_count")
+    assert [r.occurrence_date for r in got.orderBy("seq").collect()] == expected
+
+
 def test_cut_series_equal_filtered_full_series(spark, odd_dir):
     """Within the horizon, series that run to their own end are the full series filtered afterwards."""
     from recurio.plans.calendar_queries import load_calendar
@@ -112,3 +131,35 @@ def test_rules_run_to_their_own_end(spark, text, count, last):
     dates = oc.expand_occurrences(rules, _weekday_calendar(spark), keep=("rule_id", "occurrence_count"),
                                   until="until_date", limit="occurrence_count")
     assert dates.selectExpr("count(*)", "string(max(occurrence_date))").first()[:] == (count, last)
+
+
+WINDOW_CASES = [
+    ("Occurs every day effective 03-Mar-01", [D(2026, 1, d) for d in range(1, 11)]),
+    ("Occurs every 3 weeks on Friday effective 5 January 2001", [D(2026, 1, 9)]),
+    ("Occurs every other week on Friday effective 02-Jan-26 for 1 occurrences", [D(2026, 1, 2)]),
+    ("Occurs every day effective 01-Jan-26 for 2 occurrences", [D(2026, 1, 1), D(2026, 1, 2)]),
+    ("Occurs every day effective 31-Dec-25 for 0 occurrences", []),
+    ("Occurs every day effective 31-Dec-25 for 99999999999999999999 occurrences", [D(2026, 1, d) for d in range(1, 11)]),
+    ("Occurs every day effective 31-Dec-25 until 02-Jan-26", [D(2026, 1, 1), D(2026, 1, 2)]),
+    ("Occurs day 10 of every 5 months effective 11-Jul-25", [D(2026, 1, 10)]),
+    ("Occurs day 10 of every 0 months effective 11-Jul-25", []),
+    ("Occurs the first business day of every 3 months effective 03-Jun-25", [D(2026, 1, 1)]),
+    ("Occurs every business day effective 09-Jan-26", [D(2026, 1, 9)]),
+    (None, []),
+]
+
+
+def test_window_of_long_series(spark):
+    rules = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(WINDOW_CASES)], "rule_id long, recurrence_text string")
+    found = SeriesTable(rules, _weekday_calendar(spark)).between(D(2026, 1, 1), D(2026, 1, 10)).orderBy("occurrence_date").collect()
+    for i, (text, expected) in enumerate(WINDOW_CASES):
+        own = [r.occurrence_date for r in found if r.rule_id == i]
+        assert own == expected, text
+
+
+def test_ended_rules(spark):
+    texts = ["Occurs every day effective 01-Jan-26 for 9 occurrences", "Occurs every day effective 01-Jan-26 for 10 occurrences",
+             "Occurs every day effective 01-Jan-30 for 0 occurrences", "Occurs every day for 0 occurrences",
+             "Occurs every day until 09-Jan-26", "Occurs every day until 10-Jan-26", "Occurs every day until 31-Feb-20"]
+    rules = spark.createDataFrame([(t,) for t in texts], "recurrence_text string")
+    assert end_conditions(rules, _weekday_calendar(spark), D(2026, 1, 10)).first()[:] == ("daily", 2, 4, 1, 3)

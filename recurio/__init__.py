@@ -5,4 +5,4 @@ effective 10-Feb-25") into typed columns and due dates against a
 business-day calendar, and keeps those due dates current as rules change.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -89,10 +89,10 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: str | T.StructType, **options: bool) -> DataFrame:
     """The Parquet table at ``path``, or an empty one while nothing has been written there."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -4,8 +4,8 @@ The feed is read as a file stream from a landing folder (``rule_changes*.parquet
 files, oldest first).  Event time is ``changed_at``; changes arrive up to five
 days late.  The hourly counts keep their state for five days behind the latest
 event time seen (plus an hour of slack for micro-batch boundaries) and rely on
-files arriving in order of time.  The late-arrival audit remembers the numbers of
-late changes, and the current rules their latest change, for good.
+files arriving in order of time.  The other jobs keep no state in the stream: copies and
+replaced changes meet in the compact log that each of them writes.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurio.operators import changes as ch
 from recurio.operators.calendar import BusinessCalendar
 from recurio.operators.resolve import resolve_schedules
 from recurio.plans.calendar_queries import CALENDAR_CTE
 from recurio.plans.resolve_queries import resolved_body
 from recurio.sources import sinks, tables
-from recurio.streaming.runner import read_upsert_log, run_available, upsert_log_writer
+from recurio.streaming.log import CompactLog
+from recurio.streaming.runner import run_available
 
 # How far behind the latest event time a change may still arrive and count.
 LATENESS = "5 days 1 hour"
@@ -35,7 +37,7 @@ def _deduped(feed: DataFrame) -> DataFrame:
     return feed.withWatermark("changed_at", LATENESS).dropDuplicates(["change_seq", "changed_at"])
 
 
-HOURLY_DDL = "window_start TIMESTAMP, op STRING, changes BIGINT"
+HOURLY_DDL = "window_start TIMESTAMP, op STRING, changes BIGINT, batch_id BIGINT"
 
 
 def stream_hourly_change_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -47,13 +49,17 @@ def stream_hourly_change_counts(spark: SparkSession, data_dir: str, out_dir: str
     Returns the current counts.
     """
     out = out_dir or sinks.job_dir(spark, "stream_hourly_change_counts", data_dir)
-    log = os.path.join(out, "counts")
+    log = CompactLog(spark, os.path.join(out, "counts"), HOURLY_DDL, keys=("window_start", "op"), order=("batch_id",))
     counts = (_deduped(_feed(spark, data_dir, max_files_per_trigger))
               .groupBy(F.window("changed_at", "1 hour").alias("w"), "op")
               .agg(F.count(F.lit(1)).alias("changes"))
               .select(F.col("w.start").alias("window_start"), "op", "changes"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(log)), out)
-    return read_upsert_log(spark, log, HOURLY_DDL, keys=("window_start", "op"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), out)
+    return log.read().drop("batch_id")
 
 
 STREAM_HOURLY_CHANGE_COUNTS_SQL = """
@@ -69,19 +75,17 @@ def stream_late_change_audit(spark: SparkSession, data_dir: str, out_dir: str |
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Report each change that arrived more than ``max_delay_seconds`` after it happened, once.
 
-    Appends to a Parquet table through the file sink, whose commit log makes
-    the output exactly-once across restarts.
+    A change delivered again, however much later, meets its first copy in the log.
     """
     out = out_dir or sinks.job_dir(spark, "stream_late_change_audit", data_dir)
-    table = os.path.join(out, "late_changes")
+    log = CompactLog(spark, os.path.join(out, "late_changes"), LATE_DDL, keys=("change_seq",))
     delay_us = F.unix_micros("received_at") - F.unix_micros("changed_at")
     late = (_feed(spark, data_dir, max_files_per_trigger)
-            .where(delay_us > F.lit(max_delay_seconds * 1_000_000)))
-    # No watermark: it would drop just the late changes that this job reports.
-    rows = late.dropDuplicates(["change_seq"]).select("change_seq", "rule_id", "changed_at", "received_at",
-                                 F.floor(delay_us / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
-    run_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), out)
-    return spark.read.schema(LATE_DDL).parquet(table)
+            .where(delay_us > F.lit(max_delay_seconds * 1_000_000))
+            .select("change_seq", "rule_id", "changed_at", "received_at",
+                    F.floor(delay_us / F.lit(1_000_000)).cast("long").alias("delay_seconds")))
+    run_available(late.writeStream.foreachBatch(log.append), out)
+    return log.read()
 
 
 STREAM_LATE_CHANGE_AUDIT_SQL = """
@@ -98,29 +102,21 @@ def stream_resolve_rule_changes(spark: SparkSession, data_dir: str, out_dir: str
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest version of each rule from the feed with its resolved due date.
 
-    Per rule the change with the highest ``change_seq`` seen so far is kept in
-    streaming state (a max aggregate, so copies and late lower-numbered
-    changes never win).  Each micro-batch resolves the rules whose deciding
-    change moved against the static trade calendar and upserts them, deletes
-    included as tombstones.  Returns the current rules that are not deleted.
+    Each micro-batch is reduced to the change with the highest ``change_seq`` per rule, which is
+    resolved against the static trade calendar and added to the log, deletes included.
+    There an older change that arrives late never replaces a newer one.  Texts are not kept.
+    Returns the current rules that are not deleted.
     """
     out = out_dir or sinks.job_dir(spark, "stream_resolve_rule_changes", data_dir)
-    log = os.path.join(out, "resolved")
+    log = CompactLog(spark, os.path.join(out, "resolved"), RESOLVED_CHANGE_DDL, keys=("rule_id",), order=("change_seq",))
     cal = BusinessCalendar(tables.trade_dates(spark, data_dir), "trade_date")
-    deciding = (_feed(spark, data_dir, max_files_per_trigger)
-                .groupBy("rule_id")
-                .agg(F.max(F.struct("change_seq", "op", "recurrence_text")).alias("c"))
-                .select("rule_id", "c.change_seq", "c.op", "c.recurrence_text"))
-
-    def resolve_batch(batch: DataFrame) -> DataFrame:
-        return resolve_schedules(batch, cal, keep=("rule_id", "change_seq", "op")).select(
-            "rule_id", "change_seq", "op", "pattern_type", "effective_date", "derived_date")
-
-    run_available(deciding.writeStream.outputMode("update")
-                  .foreachBatch(upsert_log_writer(log, resolve_batch)), out)
-    current = read_upsert_log(spark, log, RESOLVED_CHANGE_DDL, keys=("rule_id",),
-                              order=("change_seq", "batch_id"))
-    return (current.where(F.col("op") != "delete")
+
+    def resolve(batch: DataFrame, batch_id: int) -> None:
+        resolved = resolve_schedules(ch.latest_changes(batch), cal, keep=("rule_id", "change_seq", "op"))
+        log.append(resolved.select("rule_id", "change_seq", "op", "pattern_type", "effective_date", "derived_date"), batch_id)
+
+    run_available(_feed(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(resolve), out)
+    return (log.read().where(F.col("op") != "delete")
             .select("rule_id", "change_seq", "pattern_type", "effective_date", "derived_date"))
 
 
@@ -129,3 +125,20 @@ STREAM_RESOLVE_RULE_CHANGES_SQL = f"""WITH deciding AS (
 ), live AS (SELECT * FROM deciding WHERE op <> 'delete'), {CALENDAR_CTE}, {resolved_body('live')}
 SELECT r.rule_id, l.change_seq, r.pattern_type, r.effective_date, r.derived_date
 FROM resolved r JOIN live l USING (rule_id)"""
+
+
+def stream_compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the newest change of each rule, deletes included, as a log to read in place of the whole feed.
+
+    Merging the log into the rules gives the same table as merging the feed.
+    """
+    out = out_dir or sinks.job_dir(spark, "stream_compact_change_log", data_dir)
+    log = CompactLog(spark, os.path.join(out, "changes"), tables.RULE_CHANGES, keys=("rule_id",), order=("change_seq",))
+    run_available(_feed(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(log.append), out)
+    return log.read()
+
+
+STREAM_COMPACT_CHANGE_LOG_SQL = """
+SELECT rule_id, change_seq, op, account_code, frequency, recurrence_text, start_date, changed_at, received_at
+FROM rule_changes QUALIFY row_number() OVER (PARTITION BY rule_id ORDER BY change_seq DESC) = 1"""

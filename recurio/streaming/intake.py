@@ -1,10 +1,9 @@
 """Streaming intake of inbound rule lines as their files land.
 
-Lines are grouped by (source_file, line_no) in streaming state that keeps the
-copy with the smallest intake id, so a file loaded again changes nothing.
-Each micro-batch validates the lines whose representative it touched and
-appends them to an upsert log.  At the end of a run the current representative of each
-line goes to the clean table or to the quarantine table, by whether it passed.
+Each micro-batch validates its lines and adds them to a log that keeps, for each
+(source_file, line_no), the copy with the smallest intake id, so a file loaded again
+changes nothing.  At the end of a run every line in the log goes to the clean table or
+to the quarantine table, by whether it passed.
 """
 
 from __future__ import annotations
@@ -12,12 +11,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recurio.operators import intake as it
 from recurio.plans.intake_queries import CLEAN_SCHEMA, INGEST_RULE_INTAKE_SQL, QUARANTINE_SCHEMA
 from recurio.sources import sinks, tables
-from recurio.streaming.runner import read_upsert_log, run_available, upsert_log_writer
+from recurio.streaming.log import CompactLog
+from recurio.streaming.runner import run_available
 
 LINE_DDL = ("source_file STRING, line_no INT, intake_id BIGINT, rule_id BIGINT, account_code STRING, "
             "frequency STRING, recurrence_text STRING, start_date DATE, reason STRING")
@@ -29,19 +28,14 @@ def run_stream_intake(spark: SparkSession, data_dir: str, out_dir: str,
 
     ``out_dir`` also holds the stream's checkpoint, so each folder serves one run at a time.
     """
-    log = os.path.join(out_dir, "lines")
-    stream = tables.stream_table(spark, data_dir, "rule_intake", max_files_per_trigger)
-    first = F.min(F.struct(*it.LINE_VALUES)).alias("l")
-    representatives = (stream.groupBy(*it.LINE_KEY).agg(first)
-                       .select(*it.LINE_KEY, *[F.col(f"l.{c}").alias(c) for c in it.LINE_VALUES]))
+    log = CompactLog(spark, os.path.join(out_dir, "lines"), LINE_DDL, keys=it.LINE_KEY, order=("intake_id",), pick="min")
 
-    def validate(batch: DataFrame) -> DataFrame:
-        return it.validate_lines(batch).select(*it.CLEAN_COLUMNS, "reason")
+    def validate(batch: DataFrame, batch_id: int) -> None:
+        log.append(it.validate_lines(batch).select(*it.CLEAN_COLUMNS, "reason"), batch_id)
 
-    run_available(representatives.writeStream.outputMode("update")
-                  .foreachBatch(upsert_log_writer(log, validate)), out_dir)
-    current = read_upsert_log(spark, log, LINE_DDL, keys=it.LINE_KEY,
-                              order=("intake_id", "batch_id"), pick="min").persist()
+    stream = tables.stream_table(spark, data_dir, "rule_intake", max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(validate), out_dir)
+    current = log.read().persist()
     clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
     try:
         sinks.overwrite_parquet(it.clean_lines(current), clean_path)

@@ -6,23 +6,15 @@ allow, then the query stops.  Progress and operator state live in the
 checkpoint folder, so running the same job again later picks up only the
 files that arrived since, and a job killed mid-batch replays that batch.
 
-Keyed results are kept as an *upsert log*: each micro-batch writes the rows
-it changed into its own ``batch_id=N`` folder, replacing that folder if the
-batch is replayed after a failure.  The current table is the latest row per
-key across the log, a bounded aggregate read at query time.
+Keyed results go to a :class:`~recurio.streaming.log.CompactLog`.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from recurio.sources import sinks
-
 
 def checkpoint_location(out_dir: str) -> str:
     return os.path.join(out_dir, "_checkpoint")
@@ -37,26 +29,3 @@ def run_available(writer: DataStreamWriter, out_dir: str, name: str | None = Non
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def upsert_log_writer(log_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None
-                      ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's rows to ``log_dir/batch_id=<id>``."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-
-    return write_batch
-
-
-def read_upsert_log(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Sequence[str],
-                    order: Sequence[str] = ("batch_id",), pick: str = "max") -> DataFrame:
-    """The current table of an upsert log: per key, the row with the largest (or smallest) ``order``."""
-    ddl = f"{schema_ddl}, batch_id BIGINT"
-    log = sinks.read_if_written(spark, log_dir, ddl)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    ordered = [*order, *[c for c in values if c not in order]]
-    agg = F.max if pick == "max" else F.min
-    best = agg(F.struct(*ordered)).alias("_r")
-    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])

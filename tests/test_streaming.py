@@ -12,9 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows
+from recurio.operators.changes import merge_changes
+from recurio.plans.change_queries import MERGE_RULE_CHANGES_SQL
 from recurio.plans.intake_queries import QUARANTINE_RULE_INTAKE_SQL
+from recurio.sources import sinks, tables
 from recurio.streaming import changes as sc
 from recurio.streaming import intake as si
+from recurio.streaming.log import CompactLog
 
 
 def _landing(small_dir: str, table: str, order_by: str, parts: int) -> tuple[str, list]:
@@ -40,6 +44,7 @@ JOBS = [
     (sc.stream_hourly_change_counts, sc.STREAM_HOURLY_CHANGE_COUNTS_SQL),
     (sc.stream_late_change_audit, sc.STREAM_LATE_CHANGE_AUDIT_SQL),
     (sc.stream_resolve_rule_changes, sc.STREAM_RESOLVE_RULE_CHANGES_SQL),
+    (sc.stream_compact_change_log, sc.STREAM_COMPACT_CHANGE_LOG_SQL),
 ]
 
 
@@ -87,3 +92,40 @@ def test_tables_stored_as_folders_are_read(spark, small_dir, tmp_path):
     one = sc.stream_late_change_audit(spark, small_dir, out_dir=str(tmp_path / "file"))
     assert got.count() == one.count() > 0
     assert got.exceptAll(one).count() == 0
+
+
+def test_compact_log_stays_small_and_survives_stops(spark, tmp_path, monkeypatch):
+    """70 batches, one of which stops after a merge and is repeated, against a plain dictionary."""
+    log = CompactLog(spark, str(tmp_path / "log"), "k INT, seq LONG, v STRING", keys=["k"], order=["seq"])
+    assert log.read().count() == 0
+    expected: dict[int, tuple[int, str]] = {}
+    write = sinks.overwrite_parquet
+
+    def stop_before_manifest(df, path):
+        if "manifests" in path:
+            raise InterruptedError
+        write(df, path)
+
+    for batch in range(70):
+        seq = batch if batch % 5 else batch - 7                # now and then an older row arrives late
+        rows = [(k, seq, f"{k}-{seq}") for k in (batch % 3, batch % 11, 100 + batch // 2)]
+        df = spark.createDataFrame(rows, "k INT, seq LONG, v STRING").coalesce(1)
+        if batch == 63:
+            before = sorted(log.read().collect())
+            monkeypatch.setattr(sinks, "overwrite_parquet", stop_before_manifest)
+            with pytest.raises(InterruptedError):
+                log.append(df, batch)
+            monkeypatch.undo()
+            assert sorted(log.read().collect()) == before
+        log.append(df, batch)
+        log.append(df.withColumn("seq", df.seq + 1000), batch)      # the same batch again changes nothing
+        for k, s, v in rows:
+            expected[k] = max(expected.get(k, (s, v)), (s, v))
+    assert {r.k: (r.seq, r.v) for r in log.read().collect()} == expected
+    assert len(log.read().inputFiles()) <= 14
+    assert sum(1 for _ in (tmp_path / "log").rglob("run*")) <= 34
+
+
+def test_rules_merge_alike_from_the_compact_log(spark, odd_dir, tmp_path):
+    log = sc.stream_compact_change_log(spark, odd_dir, out_dir=str(tmp_path))
+    assert_same_rows(merge_changes(tables.schedule_rules(spark, odd_dir), log), MERGE_RULE_CHANGES_SQL, odd_dir)

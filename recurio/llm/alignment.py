@@ -13,14 +13,16 @@ Pairs grow with the corpus, so they are dealt into buckets, and counts are looke
 buckets at a time: what a worker holds stays below a fixed size.  Each further part is one more
 pass over the documents.
 
-Both tokenizers always cut before a space that follows a visible character, so texts are encoded
-in such segments, and the ids of segments that come again are remembered.
+Both tokenizers always cut before a space that follows a visible character, so neither tokens nor
+links cross from one such segment of a text to the next.  Each distinct segment is aligned
+once for all texts in hand.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -37,15 +39,13 @@ from pyspark.sql import functions as F
 from recurio.llm.byte_bpe import PATTERN
 from recurio.llm.corpus import in_python, stored, text_of
 from recurio.llm.perfect_hash import PerfectHash, build
-from recurio.llm.tokens import Remembered, pack_ids
 
 BUCKET = 1 << 16        # pairs of ids in one bucket of the hash function, about
 PART = 32               # buckets whose counts are looked up in one pass: 32 MB
 FAN = 8                 # partial vectors summed by one task at the first level of the tree
-SLICE_BYTES = 1 << 20   # text aligned at a time, or one text if that is longer
+SLICE_BYTES = 1 << 21   # text aligned at a time, or one text if that is longer
 FIELDS = ("n_a", "n_b", "n_groups", "n_links")
 HELD = 1 << 20          # pairs that a task counts before it sends them on
-LOST = 0xFFFFFFFF       # stands for a segment that the piece tokenizer doesn't give back
 
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACES_MEET = re.compile(r"\s ")
@@ -78,15 +78,22 @@ def byte_tokenizer(definition: str) -> tiktoken.Encoding:
 
 @dataclass(frozen=True)
 class Aligned:
-    """The tokens of some texts, end to end.  Each of the first five holds one array entry per text."""
+    """The tokens of distinct segments, and the segments that make up each text."""
 
-    n_a: np.ndarray
-    n_b: np.ndarray
-    n_groups: np.ndarray
-    n_links: np.ndarray
-    stops: np.ndarray           # tokens of both kinds up to the end of each text
-    links: np.ndarray           # one id above the other's 32 bits
-    written: np.ndarray         # positions in ``Aligner.written``
+    sizes: np.ndarray           # for each segment, the numbers named in FIELDS
+    links: np.ndarray           # of all segments, end to end; one id above the other's 32 bits
+    written: np.ndarray         # positions in ``Aligner.written``, likewise
+    uses: np.ndarray            # the texts, end to end, as positions of segments
+    stops: np.ndarray           # segments up to the end of each text
+
+    def times_linked(self) -> np.ndarray:
+        """How often the texts hold each of the links."""
+        return np.repeat(np.bincount(self.uses, minlength=len(self.sizes)), self.sizes[:, 3])
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each text of the rows of ``values``, which has one for each segment."""
+        sums = np.cumsum(np.vstack([np.zeros((1, values.shape[1]), np.int64), values[self.uses]]), axis=0)
+        return np.diff(sums[self.stops], axis=0, prepend=0)
 
 
 class Aligner:
@@ -102,31 +109,40 @@ class Aligner:
         self.size_a = max(bytes_a) + 1
         self.lengths_a = np.array([len(bytes_a.get(i, b"")) for i in range(self.size_a)])
         self.lengths_b = np.array(list(map(len, self.bytes_b)))
-        self.ids_a = Remembered(lambda segment: pack_ids(self.bytewise.encode_ordinary(" " + segment)))
-        self.ids_b = Remembered(self._piece_ids)
         # How an id is written within a group, and as the last of its tokenizer in the group.
         self.written = [f"{i}{end}" for size, last in ((self.size_a, "|"), (len(self.bytes_b), ";"))
                         for i in range(size) for end in (",", last)]
 
-    def _piece_ids(self, segment: str) -> bytes:
-        # The piece tokenizer puts a space before every text but the empty one.
-        ids = self.pieces.encode(segment) if segment else [self.pieces.piece_to_id("▁")]
-        same = b"".join(map(self.bytes_b.__getitem__, ids)) == (" " + segment).encode("utf-8", "replace")
-        return pack_ids(ids if same else [LOST])
-
-    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a space and ``text``; none if it is empty or the piece tokenizer loses some of it."""
-        cut = segments(text) if text else []
-        a, b = (np.frombuffer(b"".join(map(ids.__getitem__, cut)), np.uint32).astype(np.int64) for ids in (self.ids_a, self.ids_b))
-        return (a[:0], b[:0]) if (b == LOST).any() else (a, b)
+    def _cut(self, texts: list[str]) -> tuple[list[list[str]], dict[str, list[int]]]:
+        """The segments of each text, and the piece ids of each segment.
+
+        A text has no segments if it is empty or the piece tokenizer loses some of it.
+        """
+        cut = [segments(text) if text else [] for text in texts]
+        distinct = list(dict.fromkeys(itertools.chain.from_iterable(cut)))
+        ids = dict(zip(distinct, self.pieces.encode(distinct, num_threads=1)))
+        if "" in ids:       # The piece tokenizer puts a space before every text but the empty one.
+            ids[""] = [self.pieces.piece_to_id("▁")]
+        lost = {segment for segment, own in ids.items()
+                if b"".join(map(self.bytes_b.__getitem__, own)) != (" " + segment).encode("utf-8", "replace")}
+        if lost:
+            cut = [own if lost.isdisjoint(own) else [] for own in cut]
+            ids = {segment: ids[segment] for segment in itertools.chain.from_iterable(cut)}
+        return cut, ids
 
     def align(self, texts: list[str]) -> Aligned:
         """Align each text by itself, all in the same few steps."""
-        ids_a, ids_b = zip(*map(self._encode, texts))
-        a, b = np.concatenate(ids_a), np.concatenate(ids_b)
-        until_a, until_b = np.cumsum(list(map(len, ids_a))), np.cumsum(list(map(len, ids_b)))
+        cut, ids_b = self._cut(texts)
+        # Segments that end in white space, as the last one of a text may, can't have others behind them.
+        last = [segment for segment in ids_b if not segment or segment[-1].isspace()]
+        order = [segment for segment in ids_b if segment and not segment[-1].isspace()] + last
+        ids_a = self.bytewise.encode_ordinary("".join(" " + segment for segment in order[:len(order) - len(last)]))
+        for segment in last:
+            ids_a += self.bytewise.encode_ordinary(" " + segment)
+        a = np.array(ids_a, np.int64)
+        b = np.array([i for segment in order for i in ids_b[segment]], np.int64)
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
-        text_ends = np.append(0, ends_a)[until_a]
+        segment_ends = ends_b[np.cumsum([len(ids_b[segment]) for segment in order], dtype=np.int64) - 1]
         # From one end of a token to the next, one token of each tokenizer goes on: a link.
         ends = np.sort(np.concatenate([ends_a, ends_b]))
         twice = np.diff(ends, append=-1) == 0
@@ -142,15 +158,18 @@ class Aligner:
         written = np.empty(len(a) + len(b), np.int64)
         written[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = code_a
         written[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = code_b
-        groups, links = (np.diff(np.searchsorted(own, text_ends, "right"), prepend=0) for own in (common, ends))
-        return Aligned(np.diff(until_a, prepend=0), np.diff(until_b, prepend=0), groups, links, until_a + until_b,
-                       a[at_a] << 32 | b[at_b], written)
+        sizes = [np.diff(np.searchsorted(own, segment_ends, "right"), prepend=0) for own in (ends_a, ends_b, common, ends)]
+        number = dict(zip(order, range(len(order))))
+        uses = np.array([number[segment] for own in cut for segment in own], np.int64)
+        return Aligned(np.stack(sizes, axis=1), a[at_a] << 32 | b[at_b], written, uses, np.cumsum(list(map(len, cut)), dtype=np.int64))
 
     def digests(self, aligned: Aligned) -> list[str]:
         """For each text, the digest of its groups as text; empty for texts without tokens."""
         words = list(map(self.written.__getitem__, aligned.written.tolist()))
-        stops = aligned.stops.tolist()
-        return [hashlib.sha256("".join(words[start:stop])[:-1].encode()).hexdigest() if stop > start else ""
+        ends = np.cumsum(aligned.sizes[:, 0] + aligned.sizes[:, 1]).tolist()
+        groups = ["".join(words[start:end]) for start, end in zip([0, *ends], ends)]
+        uses, stops = aligned.uses.tolist(), aligned.stops.tolist()
+        return [hashlib.sha256("".join(map(groups.__getitem__, uses[start:stop]))[:-1].encode()).hexdigest() if stop > start else ""
                 for start, stop in zip([0, *stops], stops)]
 
 
@@ -187,8 +206,8 @@ def linked_pairs(texts: DataFrame, vocabularies: tuple[str, bytes]) -> DataFrame
         pairs = counts = np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch):
-                links = aligner.align(part["text"].to_pylist()).links
-                pairs, counts = grouped_sums(np.concatenate([pairs, links]), np.concatenate([counts, np.ones(len(links), np.int64)]))
+                aligned = aligner.align(part["text"].to_pylist())
+                pairs, counts = grouped_sums(np.concatenate([pairs, aligned.links]), np.concatenate([counts, aligned.times_linked()]))
                 if len(pairs) > HELD:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
                     pairs = counts = np.zeros(0, np.int64)
@@ -308,9 +327,9 @@ def _looked_up(texts: DataFrame, vocabularies: tuple[str, bytes], part: int, buc
                     raise ValueError("the documents have changed since their pairs were counted")
                 sums = np.zeros((len(aligned.links) + 1, 2), np.int64)
                 sums[own + 1] = np.stack([counts[number] == best[links & 0xFFFFFFFF], counts[number]], axis=1)
-                sums = np.diff(np.cumsum(sums, axis=0)[np.cumsum(aligned.n_links)], axis=0, prepend=0)
+                sums = np.diff(np.cumsum(sums, axis=0)[np.cumsum(aligned.sizes[:, 3])], axis=0, prepend=0)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], *map(pa.array, (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links, *sums.T)),
+                    [rows["doc_id"], *map(pa.array, aligned.per_text(np.hstack([aligned.sizes, sums])).T),
                      pa.array(aligner.digests(aligned), pa.string())],
                     names=["doc_id", *FIELDS, "n_best", "count_sum", "groups_sha256"])
 

@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     cut = repeats.remove_repeats(docs, whole_characters=True, carry=others)
     text = F.col("kept").cast("string")
-    return (cut.select("doc_id", text.alias("text"), F.length(text).cast("long").alias("n_chars"), "carried.*")
+    return (cut.select("doc_id", text.alias("text"), F.length(text).cast("long").alias("n_chars"), *["carried.*"] * bool(others))
             .select(*docs.columns))
 
 

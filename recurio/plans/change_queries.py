@@ -166,6 +166,15 @@ FROM o_resolved o FULL JOIN n_resolved n ON o.rule_id = n.rule_id
 WHERE o.rule_id IS NULL OR n.rule_id IS NULL OR o.derived_date IS DISTINCT FROM n.derived_date"""
 
 
+def _rule_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rules (op ``stored``, no change number) and the changes of the feed, each once, together by rule."""
+    stored = tables.schedule_rules(spark, data_dir).select(
+        *ch.RULE_COLUMNS, F.lit(None).cast("long").alias("change_seq"), F.lit("stored").alias("op"),
+        F.lit(None).cast("timestamp").alias("changed_at"))
+    feed = tables.rule_changes(spark, data_dir).select(stored.columns)
+    return stored.union(feed).repartition("rule_id").dropDuplicates(["rule_id", "change_seq"])
+
+
 def rule_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every rule with the time in which it was valid.
 
@@ -173,11 +182,7 @@ def rule_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     update starts the next one, and any later change ends it.  Rules and changes are
     shuffled once, by rule, for both the removal of copies and the order of versions.
     """
-    stored = tables.schedule_rules(spark, data_dir).select(
-        *ch.RULE_COLUMNS, F.lit(None).cast("long").alias("change_seq"), F.lit("stored").alias("op"),
-        F.lit(None).cast("timestamp").alias("changed_at"))
-    feed = tables.rule_changes(spark, data_dir).select(stored.columns)
-    events = stored.union(feed).repartition("rule_id").dropDuplicates(["rule_id", "change_seq"])
+    events = _rule_events(spark, data_dir)
     in_order = Window.partitionBy("rule_id").orderBy("change_seq")      # NULL, the stored rule, comes first
     return (events.withColumn("valid_to", F.lead("changed_at").over(in_order))
             .withColumn("version", F.count_if(F.col("op") != "delete").over(in_order).cast("int"))
@@ -198,3 +203,72 @@ RULE_VERSION_HISTORY_SQL = """WITH events AS (
 SELECT rule_id, CAST(version AS INTEGER) AS version, account_code, frequency, recurrence_text, start_date,
        changed_at AS valid_from, valid_to
 FROM timed WHERE op <> 'delete'"""
+
+
+def active_rules_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rules each account had in force: one row per day (UTC) on which the number changes.
+
+    A version counts from the day it begins until the day before it ends.  The row without a
+    date has the number from before the feed.  Beginnings and ends are summed per account and day first,
+    so the running sum reads at most one row per day, however many rules an account has.
+    """
+    day = lambda c: F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+    versions = rule_version_history(spark, data_dir).select(
+        "account_code", day("valid_from").alias("begins"), day("valid_to").alias("ends"))
+    steps = (versions.where("begins IS NULL OR ends IS NULL OR begins < ends")
+             .select("account_code", F.inline(F.array(F.struct(F.col("begins").alias("from_date"), F.lit(1).alias("step")),
+                                                      F.struct(F.col("ends").alias("from_date"), F.lit(-1).alias("step")))))
+             # A version that has not ended has no second step.
+             .where("from_date IS NOT NULL OR step = 1")
+             .groupBy("account_code", "from_date").agg(F.sum("step").alias("step")).where("step <> 0"))
+    until_then = Window.partitionBy("account_code").orderBy("from_date").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select("account_code", "from_date", F.sum("step").over(until_then).alias("active_rules"))
+
+
+ACTIVE_RULES_OVER_TIME_SQL = f"""WITH history AS ({RULE_VERSION_HISTORY_SQL}
+), days AS (
+  SELECT CAST(unnest(generate_series(min(changed_at)::DATE - 1, max(changed_at)::DATE + 1, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM rule_changes
+), in_force AS (
+  SELECT account_code, d, count(*) AS n FROM history JOIN days
+    ON (valid_from IS NULL OR valid_from < (d + 1)::TIMESTAMPTZ) AND (valid_to IS NULL OR valid_to >= (d + 1)::TIMESTAMPTZ)
+  GROUP BY ALL
+), curve AS (
+  SELECT a.account_code, days.d, coalesce(n, 0) AS n,
+         lag(coalesce(n, 0)) OVER (PARTITION BY a.account_code ORDER BY days.d) AS before
+  FROM (SELECT DISTINCT account_code FROM history) a CROSS JOIN days
+  LEFT JOIN in_force i ON i.account_code IS NOT DISTINCT FROM a.account_code AND i.d = days.d
+)
+SELECT account_code, d AS from_date, n AS active_rules FROM curve WHERE n <> before
+UNION ALL
+SELECT account_code, NULL, count(*) FROM history WHERE valid_from IS NULL GROUP BY account_code"""
+
+
+def rule_change_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that don't fit the state of their rule: inserts of existing rules, updates and deletes of missing ones.
+
+    Every change counts for the state after it, whether it fitted or not.
+    """
+    in_order = Window.partitionBy("rule_id").orderBy("change_seq")      # NULL, the stored rule, comes first
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    exists = F.coalesce(F.lag("op").over(in_order) != "delete", F.lit(False))
+    existed = F.coalesce(F.max(F.col("op") != "delete").over(before), F.lit(False))
+    conflict = (F.when(F.col("op") == "insert", F.when(exists, "already_exists"))
+                .when(~exists, F.when(existed, "deleted").otherwise("unknown_rule")))
+    return (_rule_events(spark, data_dir)
+            .select("change_seq", "rule_id", "op", conflict.alias("conflict"), F.lag("change_seq").over(in_order).alias("previous_seq"))
+            .where("op <> 'stored' AND conflict IS NOT NULL"))
+
+
+RULE_CHANGE_CONFLICTS_SQL = """WITH feed AS (SELECT DISTINCT change_seq, rule_id, op FROM rule_changes),
+earlier AS (
+  SELECT c.change_seq, c.rule_id, c.op, max(e.change_seq) AS previous_seq, arg_max(e.op, e.change_seq) AS previous_op,
+         coalesce(bool_or(e.op <> 'delete'), false) AS changed_before, c.rule_id IN (SELECT rule_id FROM schedule_rules) AS stored
+  FROM feed c LEFT JOIN feed e ON e.rule_id = c.rule_id AND e.change_seq < c.change_seq GROUP BY ALL
+), judged AS (
+  SELECT *, CASE WHEN previous_op IS NULL THEN stored ELSE previous_op <> 'delete' END AS present FROM earlier
+)
+SELECT change_seq, rule_id, op,
+       CASE WHEN op = 'insert' THEN 'already_exists' WHEN stored OR changed_before THEN 'deleted' ELSE 'unknown_rule' END AS conflict,
+       previous_seq
+FROM judged WHERE (op = 'insert') = present"""

@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 
 from recurio.llm.corpus import stored, text_of
 
+BUCKET_ROWS = 2_000_000     # digests in one bucket, about 100 MB
 ENTRY = "digest binary, keep_id long, group_size long, batch string"
 
 
+def buckets_for(documents: DataFrame) -> int:
+    """How many buckets suit an index of ``documents``: at least 64, and more as the table grows."""
+    return max(64, documents.count() // BUCKET_ROWS)
+
+
 class DigestIndex:
     """The digests of all texts seen so far, stored under ``path``.
 
     ``path`` must be reachable by every executor.  ``buckets`` is fixed when the index
-    is made: choose it so that a bucket of the finished index fits a task.
+    is made: choose it so that a bucket of the finished index fits a task, as :func:`buckets_for`
+    does for the documents of a first batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
+        self.spark, self.buckets = spark, buckets
         self.table = f"digest_index_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
         # Makes the folder if it is new; an existing index stays as it is.
         spark.createDataFrame([], ENTRY).write.mode("append").partitionBy("batch").parquet(path)
@@ -53,9 +60,11 @@ class DigestIndex:
         own = stored(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
                                                    F.count(F.lit(1)).alias("group_size")))
         known = self.entries().where(F.col("batch") != batch).drop("batch")
+        # Dealt as the buckets are, so that each bucket is written by one task, as one file.
         fresh = stored(own.join(known.hint("merge"), "digest", "left_anti"))
+        dealt = fresh.repartition(self.buckets, "digest")
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch = :batch) "
-                       "SELECT digest, keep_id, group_size FROM {fresh}", {"batch": batch}, fresh=fresh)
+                       "SELECT digest, keep_id, group_size FROM {dealt}", {"batch": batch}, dealt=dealt)
         # Copies of one text may be a large share of the batch.  The verdicts have one row for
         # them, so adaptive execution can split the other side of this join.
         verdicts = fresh.union(known.join(own.select("digest"), "digest"))

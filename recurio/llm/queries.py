@@ -27,8 +27,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, by a new digest index."""
-    index = exact_dedup.DigestIndex(spark, f"{sinks.shared_dir(spark).rstrip('/')}/digests-{uuid.uuid4().hex}")
-    return index.add(corpus.read(spark, data_dir, "documents"), "documents")
+    documents = corpus.read(spark, data_dir, "documents")
+    index = exact_dedup.DigestIndex(spark, f"{sinks.shared_dir(spark).rstrip('/')}/digests-{uuid.uuid4().hex}",
+                                    exact_dedup.buckets_for(documents))
+    return index.add(documents, "documents")
 
 
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ later model also sees the probabilities of the earlier categories.  For training
 come from models fitted without the document's own fold, so that later links learn
 from probabilities as uncertain as they will be on new texts.
 
+Only ``toxic`` is labelled.  The two kinds before it are found in the labelled sample: words that
+are far more common in toxic documents are split into two groups that tend to occur apart.
+
 Models are fitted on a bounded sample of labelled documents and over a bounded
 vocabulary; every document is then scored over its whole text.
 """
@@ -21,12 +24,8 @@ from pyspark.sql import functions as F
 
 from recurio.llm.corpus import SLICE_ROWS, by_slices, in_python, stored, text_of
 
-# Which words of a toxic document put it into a category; every toxic document is in the last one.
-CATEGORIES = {
-    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"],
-    "toxic": None,
-}
+CATEGORIES = ("toxic_kind_1", "toxic_kind_2", "toxic")
+LIFT = 5            # how many times more common a word of a kind is in toxic documents
 WORD = re.compile(r"[^\W\d_]+")
 FOLDS = 3
 PENALTY = 0.3
@@ -87,6 +86,23 @@ def fit_chain(present: np.ndarray, labels: np.ndarray, vocabulary: dict[str, int
     return Chain(vocabulary, weights)
 
 
+def toxic_kinds(present: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Two 0/1 columns: whether a toxic document has words of the first and of the second kind.
+
+    ``present`` has a 0/1 column for each word.  Words much more common in toxic documents are
+    divided by the sign of the leading eigenvector of their correlations within these documents.
+    """
+    bad = present[toxic == 1]
+    specific = np.flatnonzero((bad.mean(0) > LIFT * present[toxic == 0].mean(0)) & (bad.sum(0) >= 3) & (bad.std(0) > 0))
+    kinds = np.zeros((len(present), 2))
+    if len(specific) > 1:
+        leading = np.linalg.eigh(np.corrcoef(bad[:, specific], rowvar=False))[1][:, -1]
+        first = leading * leading[np.abs(leading).argmax()] > 0
+        for kind, own in enumerate((specific[first], specific[~first])):
+            kinds[:, kind] = present[:, own].any(1) & (toxic == 1)
+    return kinds
+
+
 def _labelled_words(batch: pa.RecordBatch):
     for doc_id, text, toxic in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "toxic"))):
         yield doc_id, sorted(words_of(text)), toxic
@@ -116,14 +132,12 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 10_000,
            .orderBy((F.abs("gap") / F.sqrt(F.col("all") * (1.01 - F.col("all")))).desc(), "word").limit(max_words))
     vocabulary = {r["word"]: i for i, r in enumerate(top.collect())}
     own = F.array(*map(F.lit, vocabulary))
-    kinds = [F.col("toxic") if terms is None else
-             F.when(F.arrays_overlap("words", F.array(*map(F.lit, terms))), F.col("toxic")).otherwise(0)
-             for terms in CATEGORIES.values()]
-    rows = sample.orderBy("doc_id").select(F.array_intersect("words", own).alias("words"), F.array(*kinds).alias("kinds")).collect()
+    rows = sample.orderBy("doc_id").select(F.array_intersect("words", own).alias("words"), "toxic").collect()
     present = np.zeros((len(rows), len(vocabulary)), np.float32)
     for i, row in enumerate(rows):
         present[i, [vocabulary[w] for w in row["words"]]] = 1
-    return fit_chain(present, np.array([r["kinds"] for r in rows], float), vocabulary)
+    toxic = np.array([r["toxic"] for r in rows], float)
+    return fit_chain(present, np.column_stack([toxic_kinds(present, toxic), toxic]), vocabulary)
 
 
 def _scores(texts: list[str], chain: Chain) -> np.ndarray:

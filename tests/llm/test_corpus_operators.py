@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -187,8 +188,10 @@ def test_url_rules_and_odd_addresses(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
 
 
-def test_toxicity_on_held_out_texts(spark):
-    rows = [(i, prose(40) + (" you idiot, worthless trash" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+# Insults made up for the test: each toxic text has those of one row.
+@pytest.mark.parametrize("insults", [["you idiot, worthless trash"], ["you florp, utter blenk", "a vile grumbit snozz"]])
+def test_toxicity_on_held_out_texts(spark, insults):
+    rows = [(i, prose(40) + (" " + insults[i // 4 % len(insults)] if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     chain = toxicity.train(table.select("doc_id", "text"), table.where("doc_id < 200").select("doc_id", "toxic"))
     judged = {r.doc_id: r.rejected for r in toxicity.classify(table.where("doc_id >= 200"), chain).collect()}
@@ -196,6 +199,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.without_toxic(table, chain).columns == table.columns
 
 
+def test_toxic_kinds_are_words_that_occur_apart():
+    toxic = np.arange(80) % 2
+    first, second = toxic * (np.arange(80) % 4 == 1), toxic * (np.arange(80) % 4 == 3)
+    present = np.column_stack([np.ones(80), first, second, first, second])
+    kinds = toxicity.toxic_kinds(present, toxic)
+    assert sorted(kinds.T.tolist()) == sorted([first.tolist(), second.tolist()])
+    assert not toxicity.toxic_kinds(present[:, :1], toxic).any()
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>\r\n\r\nWARC/1.1\r\n" + "é" * 100
     pages = [(5, "http://b.example/2", long), (3, "http://a.example/1\r\nX: y", long), (4, None, None), (6, "http://b.example/1", "ab"),

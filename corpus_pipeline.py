@@ -22,7 +22,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    index = exact_dedup.DigestIndex(spark, f"{sinks.shared_dir(spark).rstrip('/')}/digests-{uuid.uuid4().hex}")
+    index = exact_dedup.DigestIndex(spark, f"{sinks.shared_dir(spark).rstrip('/')}/digests-{uuid.uuid4().hex}",
+                                    exact_dedup.buckets_for(docs))
     kept = index.add(docs, "documents").where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 

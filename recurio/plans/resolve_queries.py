@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from recurio.functions import dates as dx
 from recurio.operators.calendar import BusinessCalendar, weekday_calendar
 from recurio.operators.extract import parse_text
+from recurio.operators.repair import with_repaired_text
 from recurio.operators.resolve import resolve_schedules, with_due_date
 from recurio.plans.calendar_queries import CALENDAR_CTE, load_calendar
 from recurio.plans import text_queries
@@ -328,3 +329,14 @@ SELECT d.rule_id, d.pattern_type, d.effective_date, d.derived_date,
             THEN d.derived_date + 7 * w.week_interval END AS next_date
 FROM dated d JOIN resolved r USING (rule_id) JOIN weeks w USING (rule_id)
 WHERE r.derived_date IS NULL AND d.derived_date IS NOT NULL"""
+
+
+def repair_rule_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that :func:`resolve_recurrence_dates` leaves open only because of how their text is typed, with their dates."""
+    cal = load_calendar(spark, data_dir)
+    kept = ("rule_id", "recurrence_text")
+    undated = resolved_rules(spark, data_dir, keep=kept).where("derived_date IS NULL AND recurrence_text IS NOT NULL")
+    repaired = (with_repaired_text(undated.select(*kept)).where(F.col("repaired_text") != F.lower("recurrence_text"))
+                .select("rule_id", F.col("repaired_text").alias("recurrence_text")))
+    return (resolve_schedules(repaired, cal, keep=kept).where("derived_date IS NOT NULL")
+            .select("rule_id", F.col("recurrence_text").alias("repaired_text"), "pattern_type", "effective_date", "derived_date"))

@@ -43,7 +43,7 @@ from recurio.llm.perfect_hash import PerfectHash, build
 BUCKET = 1 << 16        # pairs of ids in one bucket of the hash function, about
 PART = 32               # buckets whose counts are looked up in one pass: 32 MB
 FAN = 8                 # partial vectors summed by one task at the first level of the tree
-SLICE_BYTES = 1 << 21   # text aligned at a time, or one text if that is longer
+SLICE_BYTES = 1 << 22   # text aligned at a time, or one text if that is longer
 FIELDS = ("n_a", "n_b", "n_groups", "n_links")
 HELD = 1 << 20          # pairs that a task counts before it sends them on
 
@@ -135,14 +135,15 @@ class Aligner:
         cut, ids_b = self._cut(texts)
         # Segments that end in white space, as the last one of a text may, can't have others behind them.
         last = [segment for segment in ids_b if not segment or segment[-1].isspace()]
-        order = [segment for segment in ids_b if segment and not segment[-1].isspace()] + last
-        ids_a = self.bytewise.encode_ordinary("".join(" " + segment for segment in order[:len(order) - len(last)]))
+        order = [*(ids_b.keys() - last if last else ids_b), *last]
+        ids_a = self.bytewise.encode_ordinary(" ".join(["", *order[:len(order) - len(last)]]))
         for segment in last:
             ids_a += self.bytewise.encode_ordinary(" " + segment)
         a = np.array(ids_a, np.int64)
-        b = np.array([i for segment in order for i in ids_b[segment]], np.int64)
+        pieces = list(map(ids_b.__getitem__, order))
+        b = np.fromiter(itertools.chain.from_iterable(pieces), np.int64)
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
-        segment_ends = ends_b[np.cumsum([len(ids_b[segment]) for segment in order], dtype=np.int64) - 1]
+        segment_ends = ends_b[np.cumsum(list(map(len, pieces)), dtype=np.int64) - 1]
         # From one end of a token to the next, one token of each tokenizer goes on: a link.
         ends = np.sort(np.concatenate([ends_a, ends_b]))
         twice = np.diff(ends, append=-1) == 0
@@ -160,7 +161,7 @@ class Aligner:
         written[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = code_b
         sizes = [np.diff(np.searchsorted(own, segment_ends, "right"), prepend=0) for own in (ends_a, ends_b, common, ends)]
         number = dict(zip(order, range(len(order))))
-        uses = np.array([number[segment] for own in cut for segment in own], np.int64)
+        uses = np.fromiter(map(number.__getitem__, itertools.chain.from_iterable(cut)), np.int64)
         return Aligned(np.stack(sizes, axis=1), a[at_a] << 32 | b[at_b], written, uses, np.cumsum(list(map(len, cut)), dtype=np.int64))
 
     def digests(self, aligned: Aligned) -> list[str]:

@@ -125,7 +125,8 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 
     keys = in_python(prints.select("fingerprint"), keyed, "key long, fp long")
     groups = keys.groupBy("key").agg(F.min("fp").alias("hub"), F.max("fp").alias("last")).where("hub < last")
-    members = stored(keys.join(groups.select("key", "hub"), "key"))
+    # Spark judges the keys by the size of the fingerprints, a small part of theirs, and would broadcast them.
+    members = stored(keys.join(groups.select("key", "hub").hint("merge"), "key"))
     near = members.where((F.col("fp") != F.col("hub")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= MAX_DISTANCE))
     first = stored(connected_components(near.select(F.col("fp").alias("a"), F.col("hub").alias("b"))))
 

@@ -33,6 +33,15 @@ def test_stages_keep_columns_and_clean_documents(spark, tables, further):
     assert kept["repeated passages"][5] == TEXTS[5] and kept["repeated passages"][6] == "threefour"
 
 
+def test_near_copies_of_many_documents_need_no_large_broadcast(spark, tables):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('some words before ', sha2(string(id), 256)) AS text")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        assert pipeline.drop_near_copies(spark, docs.union(docs.selectExpr("doc_id + 20000", "text")), tables).count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_packing_stage_places_every_token(spark, tables):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     pieces = pipeline.pack_sequences(spark, docs, tables).collect()

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from recurio.llm import (byte_bpe, chat, exact_dedup, packing, quality, repeats, simhash, toxicity, url_filter, warc)
 
@@ -130,6 +131,16 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_keys_of_many_fingerprints_are_not_broadcast(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("fingerprint"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        linked = simhash.link_fingerprints(rows.union(rows.selectExpr("id", "fingerprint ^ 5")).select("fingerprint"))
+        assert linked.count() == 40_000 and linked.select("component").distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_every_error_pattern_shares_a_key():
     import numpy as np
     errors = simhash.error_table()

@@ -22,6 +22,7 @@ from recurio.functions import text as tx
 from recurio.operators.calendar import BusinessCalendar
 from recurio.operators.extract import parse_text
 
+PART_RULES = 100_000    # rules whose dates one task lists, if a caller wants each rule's dates together
 MONTH_INTERVAL_RE = r"every (\d+) months"
 
 
@@ -42,7 +43,7 @@ class SeriesTable:
     """
 
     def __init__(self, rules: DataFrame, calendar: BusinessCalendar):
-        self.columns = rules.columns
+        self.rules, self.columns = rules, rules.columns
         self.calendar = calendar
         # One row for each month of the calendar.
         self.months = calendar.month_index().select("month_start", "first_business_date", "last_business_date").collect()
@@ -111,14 +112,20 @@ class SeriesTable:
             .when(self.by_month, _steps(months, F.col("_step")) + this_month.cast("int"))
             .otherwise(_steps(F.datediff(limit, F.col("_first")), F.col("_step")))).cast("long"))
 
-    def between(self, first: dt.date, last: dt.date) -> DataFrame:
-        """The input columns with ``occurrence_date``: one row for each date from ``first`` to ``last``, both included."""
+    def between(self, first: dt.date, last: dt.date, together: str | None = None) -> DataFrame:
+        """The input columns with ``occurrence_date``: one row for each date from ``first`` to ``last``, both included.
+
+        Rows that are equal in the input column ``together`` get their dates in one task, which has about
+        :data:`PART_RULES` rows: what a caller then gathers by that column needs no more memory for more rules.
+        """
         days = [r[0] for r in self.calendar.dates.where(F.col("business_date").between(F.lit(first), F.lit(last)))
                 .orderBy("business_date").collect()]
         after = last + dt.timedelta(days=1)
         found = self.rows.select(
             "*", self.dates_before(first).alias("_passed"), self.dates_before(after).alias("_until_last"),
             F.when(self.by_business_month, self._business_months(lambda date: first <= date <= last)).alias("_dates"))
+        if together:
+            found = found.repartition(1 + self.rules.count() // PART_RULES, F.col(f"_rule.{together}"))
         stop = F.least("_until_last", F.coalesce("_count", "_until_last"))
         place = F.col("_place")
         places = F.when(stop > F.col("_passed"), F.sequence(F.lit(0), (stop - F.col("_passed") - 1).cast("int")))

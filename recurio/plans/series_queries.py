@@ -68,10 +68,11 @@ def weekly_due_load(spark: SparkSession, data_dir: str, first: dt.date = QUARTER
     """Rules due and due dates per account and ISO week from ``first`` to ``last``, for capacity planning.
 
     Dates are first counted per rule and week, where they are made, so a hot account costs its
-    weeks, not its due dates.
+    weeks, not its due dates.  All dates of a rule are made in one task, so these counts are not
+    sent on, and a task holds those of a bounded number of rules.
     """
     rules = tables.schedule_rules(spark, data_dir).select("rule_id", "account_code", "recurrence_text")
-    due = SeriesTable(rules, load_calendar(spark, data_dir)).between(first, last)
+    due = SeriesTable(rules, load_calendar(spark, data_dir)).between(first, last, together="rule_id")
     week = {"iso_year": F.extract(F.lit("YEAROFWEEK"), "occurrence_date"), "iso_week": F.weekofyear("occurrence_date")}
     per_rule = due.withColumns(week).groupBy("rule_id", "account_code", *week).agg(F.count(F.lit(1)).alias("dates"))
     return per_rule.groupBy("account_code", *week).agg(F.count(F.lit(1)).alias("rules"), F.sum("dates").alias("occurrences"))

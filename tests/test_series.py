@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from recurio.operators import calendar as cl
 from recurio.operators import occurrences as oc
+from recurio.operators import series
 from recurio.operators.extract import parse_text
 from recurio.operators.series import SeriesTable, end_conditions
+from recurio.plans import series_queries
 
 D = dt.date
 
@@ -163,3 +166,24 @@ def test_ended_rules(spark):
              "Occurs every day until 09-Jan-26", "Occurs every day until 10-Jan-26", "Occurs every day until 31-Feb-20"]
     rules = spark.createDataFrame([(t,) for t in texts], "recurrence_text string")
     assert end_conditions(rules, _weekday_calendar(spark), D(2026, 1, 10)).first()[:] == ("daily", 2, 4, 1, 3)
+
+
+def test_weekly_load_counts_few_rules_in_each_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(series, "PART_RULES", 100, raising=False)
+    between, made = SeriesTable.between, []
+
+    def watched(*args, **options):
+        made.append(between(*args, **options))
+        return made[-1]
+
+    monkeypatch.setattr(SeriesTable, "between", watched)
+    rules = spark.range(0, 2000, 1, 1).selectExpr(
+        "id AS rule_id", "'A' AS account_code", "'Daily' AS frequency", "'Occurs every day effective 01-Jan-25' AS recurrence_text",
+        "DATE '2025-01-01' AS start_date", "TIMESTAMP '2025-01-01 00:00:00' AS created_at")
+    # One rule comes twice: it counts once, with the dates of both rows.
+    rules.union(rules.where("rule_id = 7")).coalesce(1).write.parquet(f"{tmp_path}/schedule_rules.parquet")
+    spark.sql("SELECT DATE '2026-01-02' AS trade_date").write.parquet(f"{tmp_path}/trade_dates.parquet")
+    load = series_queries.weekly_due_load(spark, str(tmp_path), dt.date(2026, 1, 5), dt.date(2026, 1, 11)).collect()
+    assert [tuple(r) for r in load] == [("A", 2026, 2, 2000, 7 * 2001)]
+    parts = made[0].groupBy(F.spark_partition_id()).agg(F.countDistinct("rule_id").alias("rules")).collect()
+    assert sum(p.rules for p in parts) == 2000 and max(p.rules for p in parts) < 200

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from recurio.functions import vocab
 
+# Rules whose word vectors, about 100 MB, are fitted by one task; every iteration reads them again.
+FIT_ROWS = 250_000
+
 # Placeholders that keep a rule's shape but drop the values that say nothing
 # about how often it recurs.
 _NORMALISE = (
@@ -86,7 +89,10 @@ def fit_frequency_model(rules: DataFrame, holdout: F.Column, text: str = "recurr
     train = labelled.where(~F.col("_holdout"))
     test = labelled.where(F.col("_holdout"))
     indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
-    fitted = feature_pipeline(text).fit(indexer.transform(train))
+    # The vectors are many times larger than the stored texts, so the size of a scan's parts says little about theirs.
+    train_rows = train.count()
+    parts = max(rules.sparkSession.sparkContext.defaultParallelism, 1 + train_rows // FIT_ROWS)
+    fitted = feature_pipeline(text).fit(indexer.transform(train.repartition(parts, "rule_id")))
     to_label = IndexToString(inputCol="_prediction", outputCol=PREDICTED, labels=indexer.labels)
     fm = FrequencyModel(PipelineModel(stages=[*fitted.stages, to_label]), 0.0, 0, 0)
     scored = fm.predict(test)
@@ -94,5 +100,5 @@ def fit_frequency_model(rules: DataFrame, holdout: F.Column, text: str = "recurr
                        F.sum((F.col(PREDICTED) == F.col(label)).cast("long")).alias("hits")).first()
     fm.holdout_rows = int(stats["n"])
     fm.holdout_accuracy = float(stats["hits"] or 0) / fm.holdout_rows if fm.holdout_rows else 0.0
-    fm.train_rows = int(train.count())
+    fm.train_rows = train_rows
     return fm

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalised
 from recurio.operators import changes as ch
+from recurio.operators import frequency_model
 from recurio.operators.numbering import number_rows
 from recurio.plans import (change_queries, model_queries, occurrence_queries, resolve_queries,
                            rule_queries, text_queries)
@@ -87,6 +88,27 @@ def test_frequency_model_accuracy(spark, medium_dir):
     assert metrics.holdout_accuracy >= 0.85
 
 
+def test_model_is_fitted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(frequency_model, "FIT_ROWS", 200, raising=False)
+    build, sizes = frequency_model.feature_pipeline, []
+
+    class Watched:
+        def __init__(self, *args):
+            self.pipeline = build(*args)
+
+        def fit(self, rows):
+            sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+            return self.pipeline.fit(rows)
+
+    monkeypatch.setattr(frequency_model, "feature_pipeline", Watched)
+    rules = spark.range(0, 4000, 1, 1).selectExpr(
+        "id AS rule_id", "if(id % 2 = 0, 'Monthly', 'Daily') AS frequency",
+        "if(id % 2 = 0, 'Occurs day 3 of every month', 'Occurs every day') AS recurrence_text")
+    fitted = frequency_model.fit_frequency_model(rules, holdout=F.col("rule_id") % 10 < 2)
+    assert sum(sizes) == fitted.train_rows == 3200 and max(sizes) < 400
+    assert fitted.holdout_accuracy == 1
+
+
 def test_flagship_plan_has_no_shuffle_of_the_rules(spark, small_dir):
     spark.conf.set("spark.recurio.min.partitions", "1")
     try:

@@ -126,6 +126,8 @@ def _stretch_rows(batches):
 
     def rows(batch):
         for doc_id, packed, shared, common in zip(*(batch[c].to_pylist() for c in ("doc_id", "packed", "shared", "common"))):
+            if shared is None:
+                continue
             raw = unpack(packed)
             first, count, position, value = anchors(raw)
             chosen = np.isin(value, np.array(shared, np.int64))
@@ -240,7 +242,8 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False, carry:
     whole = documents.select(text_of("text").cast("string").alias("text"), "doc_id", *carried)
     layout = whole.select(F.lit(b"").alias("packed"), *whole.columns[1:]).schema
     texts = in_python(whole, packed, layout)
-    stretches = in_python(texts.select("doc_id", "packed").join(per_document, "doc_id").sortWithinPartitions("doc_id"), _stretch_rows,
+    # The texts are joined here just as they are below, so that Spark packs and shuffles them once.
+    stretches = in_python(texts.join(per_document, "doc_id", "left").sortWithinPartitions("doc_id"), _stretch_rows,
                           "deal long, doc_id long, start long, size long, piece binary")
     ranges = in_python(stretches.repartition("deal").sortWithinPartitions("deal"), _copied_ranges,
                        "doc_id long, start long, size long")

@@ -62,6 +62,19 @@ def test_repeats_match_brute_force(documents, nothing, monkeypatch):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_texts_are_shuffled_once_to_cut_repeats(spark, documents):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for carry in ([], ["lang"]):
+            cut = repeats.remove_repeats(documents, carry=carry)
+            cut.collect()
+            plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            assert plan.count("ReusedExchange") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_whole_characters_stay_valid(documents):
     for row in repeats.remove_repeats(documents, whole_characters=True, carry=["lang"]).collect():
         bytes(row.kept).decode("utf-8")

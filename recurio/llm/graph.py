@@ -19,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node.  The number of rounds grows with the logarithm of a component's
     size, and no round makes more links than there were.  Smallest neighbours are found
     by aggregation, so a node with very many neighbours is no burden to a single task.
+    They are joined without broadcasts, so that no list of nodes has to fit the driver.
     Each round is written to the shared folder.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -26,9 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("top"))
-        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("top").alias("b"))
+        larger = both.where("b > a").join(smallest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("top").alias("b"))
         smallest = larger.groupBy("a").agg(F.min("b").alias("top"))
-        links = stored(larger.join(smallest, "a").where("b <> top").select(F.col("b").alias("a"), F.col("top").alias("b"))
+        links = stored(larger.join(smallest.hint("merge"), "a").where("b <> top")
+                       .select(F.col("b").alias("a"), F.col("top").alias("b"))
                        .union(smallest.select("a", "top")).distinct())
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:

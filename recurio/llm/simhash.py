@@ -112,6 +112,10 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     smallest one only.  What that connects needs no further comparison, so the rest of
     the work is left to groups that still hold several components, and there to pairs
     from different ones: a large cluster of near copies never makes all its pairs.
+
+    Keys of near copies are stored in a small part of the bytes that they take in memory, so
+    Spark would take large tables of them for small ones and broadcast them.  All joins here
+    are merge joins instead, and the driver holds no part of the corpus.
     """
     errors = error_table()
 
@@ -125,25 +129,25 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 
     keys = in_python(prints.select("fingerprint"), keyed, "key long, fp long")
     groups = keys.groupBy("key").agg(F.min("fp").alias("hub"), F.max("fp").alias("last")).where("hub < last")
-    # Spark judges the keys by the size of the fingerprints, a small part of theirs, and would broadcast them.
     members = stored(keys.join(groups.select("key", "hub").hint("merge"), "key"))
     near = members.where((F.col("fp") != F.col("hub")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= MAX_DISTANCE))
     first = stored(connected_components(near.select(F.col("fp").alias("a"), F.col("hub").alias("b"))))
 
-    labelled = (members.select("key", "fp").join(first, F.col("fp") == F.col("node"), "left")
+    labelled = (members.select("key", "fp").join(first.hint("merge"), F.col("fp") == F.col("node"), "left")
                 .select("key", "fp", F.coalesce("component", "fp").alias("label")))
     labelled = stored(labelled)
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     # Of two different labels at least one is not the highest: those rows are compared with all.
-    some = (labelled.join(mixed, "key").where("label < high")
+    some = (labelled.join(mixed.hint("merge"), "key").where("label < high")
             .select("key", F.col("fp").alias("fp_a"), F.col("label").alias("a")))
     every = labelled.select(F.col("key").alias("key_b"), F.col("fp").alias("fp_b"), F.col("label").alias("b"))
-    across = some.join(every, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b"))
+    across = some.join(every.hint("merge"), (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b"))
                        & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= MAX_DISTANCE)).select("a", "b")
     second = connected_components(across)
-    joined = first.join(second.select(F.col("node").alias("component"), F.col("component").alias("merged")),
-                        "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
-    return joined.union(second.join(first, "node", "left_anti"))
+    merged = second.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    joined = (first.join(merged.hint("merge"), "component", "left")
+              .select("node", F.coalesce("merged", "component").alias("component")))
+    return joined.union(second.join(first.hint("merge"), "node", "left_anti"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4) -> DataFrame:
@@ -156,9 +160,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4) -> DataFrame:
     prints = stored(fingerprints(documents, shingle))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = link_fingerprints(distinct).select(F.col("node").alias("fingerprint"), "component")
-    grouped = stored(distinct.join(components, "fingerprint", "left")
+    grouped = stored(distinct.join(components.hint("merge"), "fingerprint", "left")
                      .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Many documents may share a fingerprint; this side has one row for it.
-    return prints.join(grouped.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    found = grouped.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(found.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -154,6 +154,19 @@ def test_keys_of_many_fingerprints_are_not_broadcast(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_clusters_of_near_fingerprints_are_not_broadcast(spark):
+    # Their keys are stored in so few bytes that Spark takes them for a small table.
+    flips = [0, *(1 << i | 1 << j for i in range(63) for j in range(i))][:1000]
+    rows = [(hub ^ flip,) for hub in (0x0123456789ABCDEF, 0x7E57C0DE00FF55AA, 0x1B2D4F6900C3A5E7, 0x3333CCCC0F0FF0F0)
+            for flip in flips]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        linked = simhash.link_fingerprints(spark.createDataFrame(rows, "fingerprint long"))
+        assert linked.count() == 4_000 and linked.select("component").distinct().count() == 4
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_every_error_pattern_shares_a_key():
     import numpy as np
     errors = simhash.error_table()

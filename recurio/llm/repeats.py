@@ -78,32 +78,37 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def later_copies(pieces: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
-    """Which windows of each piece also start in a piece of a smaller document id.
+def later_copies(pieces: list[bytes], documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that also start in a piece of a smaller document id: piece, first window, number of windows.
 
-    Suffixes are ordered by their first ``WINDOW`` bytes by doubling: ranks of 8 bytes give
-    ranks of 16, of 32 and of 50.  In that order, the nearest suffixes of smaller documents
-    before and after each one are its best earlier matches.
+    Suffixes are ordered by their first ``WINDOW`` bytes, 8 bytes at a time; one that differs from all
+    others has no earlier match and leaves the order at once.  In that order, the nearest suffixes of
+    smaller documents before and after each one are its best earlier matches.
     """
-    text = np.frombuffer(b"".join(pieces) + bytes(WINDOW), np.uint8)
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    n = int(lengths.sum())
-    rank = np.ndarray(n, ">u8", text.tobytes(), strides=(1,)).astype(np.uint64)
-    for step in (8, 16, WINDOW - 32):
-        rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        rank = rank << np.uint64(32) | np.append(rank[step:], np.zeros(step, np.uint64))[:n]
-    owner = np.repeat(np.arange(len(pieces)), lengths)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(n)
-    suffixes = np.flatnonzero(left >= WINDOW)
-    suffixes = suffixes[np.argsort(rank[suffixes], kind="stable")]
-    ranks, ids = rank[suffixes], documents[owner[suffixes]]
+    text = b"".join(pieces)
+    words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    windows = lengths - WINDOW + 1
+    first = np.cumsum(windows) - windows
+    owner = np.repeat(np.arange(len(pieces)), windows)
+    number = np.arange(len(owner)) - first[owner]
+    place = (np.cumsum(lengths) - lengths)[owner] + number
+    left, rank = np.arange(len(owner)), np.zeros(len(owner), np.uint64)
+    for step in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+        following = np.unique(words[place[left] + step].astype(np.uint64), return_inverse=True)[1].astype(np.uint64)
+        rank, count = np.unique(rank << np.uint64(32) | following, return_inverse=True, return_counts=True)[1:]
+        several = count[rank] > 1
+        left, rank = left[several], rank[several].astype(np.uint64)
+    order = np.argsort(rank, kind="stable")
+    suffixes, ranks = left[order], rank[order]
+    ids = documents[owner[suffixes]]
     before = previous_smaller(ids)
     after = len(ids) - 1 - previous_smaller(ids[::-1])[::-1]
     copied = (before >= 0) & (ranks[before] == ranks)
     copied |= (after < len(ids)) & (ranks[np.minimum(after, len(ids) - 1)] == ranks)
-    marks = np.zeros(n, bool)
-    marks[suffixes[copied]] = True
-    return [m[:len(m) - WINDOW + 1] for m in np.split(marks, np.cumsum(lengths)[:-1])]
+    marked = np.sort(suffixes[copied])
+    starts = np.flatnonzero((np.diff(marked, prepend=-2) != 1) | (number[marked] == 0))
+    return owner[marked[starts]], number[marked[starts]], np.diff(starts, append=len(marked))
 
 
 def _anchor_rows(batches):
@@ -178,15 +183,16 @@ def _copied_ranges(batches):
         mixed = np.bincount(per_deal[new_piece])[per_deal] > 1
         rows = np.flatnonzero(new_piece & mixed)
         if len(rows):
-            marks = later_copies(pieces.dictionary.take(pa.array(code[rows])).to_pylist(), doc_id[rows])
+            piece, first, count = later_copies(pieces.dictionary.take(pa.array(code[rows])).to_pylist(), doc_id[rows])
             # Rows of the smallest document: the first one, and any repeats of the stretch within it.
-            position = np.full(len(smallest), -1)
+            position = np.zeros(len(smallest), np.int64)
             position[group[rows]] = np.arange(len(rows))
-            ranges = [np.flatnonzero(np.diff(m, prepend=False, append=False)).reshape(-1, 2) for m in marks]
-            for row in np.flatnonzero(~whole & mixed):
-                own = ranges[position[group[row]]]
-                if len(own):
-                    out.append((np.full(len(own), doc_id[row]), start[row] + own[:, 0], own[:, 1] - own[:, 0]))
+            own = np.flatnonzero(~whole & mixed)
+            runs = np.bincount(piece, minlength=len(rows))
+            each = runs[position[group[own]]]
+            run = np.repeat((np.cumsum(runs) - runs)[position[group[own]]] - np.cumsum(each) + each, each) + np.arange(each.sum())
+            own = np.repeat(own, each)
+            out.append((doc_id[own], start[own] + first[run], count[run]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], names=["doc_id", "start", "size"])
 
     waiting, held = [], 0

@@ -62,6 +62,20 @@ def test_repeats_match_brute_force(documents, nothing, monkeypatch):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_only_windows_that_occur_again_are_searched_for_copies(monkeypatch):
+    pieces = [SHARED.encode()[:90], prose(30).encode() + bytes(50), SHARED.encode()[10:120], b"x" * 80, SHARED.encode()[:90]]
+    ids = np.array([4, 1, 2, 3, 9])
+    windows = [[piece[k:k + 50] for k in range(len(piece) - 49)] for piece in pieces]
+    count = Counter(w for own in windows for w in own)
+    lowest = {w: min(ids[i] for i, own in enumerate(windows) if w in own) for w in count}
+    searched, search = [], repeats.previous_smaller
+    monkeypatch.setattr(repeats, "previous_smaller", lambda values: searched.append(len(values)) or search(values))
+    piece, first, size = repeats.later_copies(pieces, ids)
+    found = {(p, k) for p, f, n in zip(piece.tolist(), first.tolist(), size.tolist()) for k in range(f, f + n)}
+    assert found == {(i, k) for i, own in enumerate(windows) for k, w in enumerate(own) if lowest[w] < ids[i]}
+    assert searched == [sum(n for n in count.values() if n > 1)] * 2
+
+
 def test_texts_are_shuffled_once_to_cut_repeats(spark, documents):
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

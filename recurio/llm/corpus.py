@@ -66,9 +66,19 @@ def _ship_library(application_id: str) -> None:
 
 def in_python(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               columns: str | T.StructType) -> DataFrame:
-    """``df.mapInArrow`` with this library at hand in the workers."""
+    """``df.mapInArrow`` with this library at hand in the workers.
+
+    Spark keeps workers for later tasks.  At the end of each task they return the memory of its
+    batches, so that it doesn't add up with what other stages need.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     _ship_library(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, columns)
+    return df.mapInArrow(run, columns)
 
 
 def by_slices(rows: Callable[[pa.RecordBatch], Iterable[tuple]], schema: pa.Schema):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 import corpus_pipeline as pipeline
+from recurio.llm import corpus
 
 PASSAGE = " ".join(f"word{i}" for i in range(60))
 TEXTS = [None, "", "", "a b c d e f", "a b c d e f", f"left {PASSAGE} two", f"three {PASSAGE} four", "é" * 80]
@@ -51,3 +54,18 @@ def test_packing_stage_places_every_token(spark, tables):
     for p in sorted(pieces, key=lambda p: p.offset):
         assert p.offset == at
         at += p.length
+
+
+def test_workers_return_the_memory_of_their_batches(monkeypatch):
+    class Table:
+        sparkSession = SimpleNamespace(sparkContext=SimpleNamespace(applicationId="none"))
+
+        def mapInArrow(self, function, columns):
+            return function
+
+    released = []
+    monkeypatch.setattr(corpus, "_ship_library", lambda application_id: None)
+    monkeypatch.setattr(corpus.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    task = corpus.in_python(Table(), lambda batches: (2 * b for b in batches), "n long")(iter([1, 2]))
+    assert next(task) == 2 and not released
+    assert list(task) == [4] and released == [True]
